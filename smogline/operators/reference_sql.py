@@ -1,0 +1,181 @@
+"""Reference SQL (DuckDB dialect) stating what the response and trend operators return.
+
+Each constant is a query over the landing tables registered as views under
+their own names (``fetch_log``, ``stations``, ...).  The test suite runs them
+with DuckDB and compares the results with the Spark operators.
+"""
+
+from __future__ import annotations
+
+_NUMBER_TYPES = "('BIGINT','UBIGINT','DOUBLE','HUGEINT','UHUGEINT')"
+
+
+def _num(doc: str, path: str) -> str:
+    """A JSON number at ``path`` as DOUBLE; anything else (string, null, object) is NULL."""
+    return f"(CASE WHEN json_type({doc}, '{path}') IN {_NUMBER_TYPES} THEN json_extract({doc}, '{path}')::DOUBLE END)"
+
+
+def _whole(expr: str) -> str:
+    return f"(CASE WHEN {expr} = floor({expr}) THEN CAST({expr} AS INTEGER) END)"
+
+
+_POLLUTANTS = ["co", "no", "no2", "o3", "so2", "pm2_5", "pm10", "nh3"]
+_DAY_FIELDS = [("avgtemp_c", "temperature"), ("avghumidity", "humidity"),
+               ("maxwind_kph", "wind_speed"), ("totalprecip_mm", "precipitation")]
+
+_POLLUTANT_SELECT = ",\n    ".join(f"{_num('a', f'$.list[0].components.{p}')} AS {p}" for p in _POLLUTANTS)
+_WEATHER_SELECT = ",\n    ".join(f"{_num('w', f'$.forecast.forecastday[0].day.{s}')} AS {n}" for s, n in _DAY_FIELDS)
+
+# One observation row per kept response (first reading, first weather day), earliest landed copy.
+OBSERVATIONS_SQL = f"""
+WITH kept AS (
+  SELECT request_id, station_id, slot_start, requested_at, landed_at, aqi_status, weather_status,
+         CASE WHEN json_valid(aqi_body) THEN aqi_body END AS a,
+         CASE WHEN json_valid(weather_body) THEN weather_body END AS w
+  FROM fetch_log
+  WHERE aqi_status = 200 AND weather_status = 200
+), present AS (
+  SELECT *, CAST(trunc({_num('a', '$.list[0].dt')}) AS BIGINT) AS ts
+  FROM kept
+  WHERE json_array_length(a, '$.list') > 0
+    AND json_array_length(w, '$.forecast.forecastday') > 0
+    AND {_num('a', '$.list[0].dt')} IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY request_id
+          ORDER BY landed_at, requested_at, station_id, slot_start, aqi_status, weather_status) = 1
+)
+SELECT station_id, request_id, ts AS timestamp,
+    CAST(year(make_timestamp(ts * 1000000)) AS INTEGER) AS year,
+    CAST(month(make_timestamp(ts * 1000000)) AS INTEGER) AS month,
+    CAST(day(make_timestamp(ts * 1000000)) AS INTEGER) AS day,
+    CAST(hour(make_timestamp(ts * 1000000)) AS INTEGER) AS hour,
+    CAST(isodow(make_timestamp(ts * 1000000)) - 1 AS INTEGER) AS weekday,
+    {_whole(_num('a', '$.list[0].main.aqi'))} AS aqi,
+    {_POLLUTANT_SELECT},
+    {_WEATHER_SELECT}
+FROM present
+"""
+
+DAILY_MEAN_SQL = f"""
+WITH observations AS ({OBSERVATIONS_SQL})
+SELECT station_id, CAST(make_timestamp(timestamp * 1000000) AS DATE) AS date, avg(aqi) AS avg_aqi
+FROM observations GROUP BY 1, 2
+"""
+
+LATEST_DAY_SQL = f"""
+WITH observations AS ({OBSERVATIONS_SQL})
+SELECT station_id, max(CAST(make_timestamp(timestamp * 1000000) AS DATE)) AS latest_date
+FROM observations GROUP BY 1
+"""
+
+TRAILING_DAYS_SQL = f"""
+WITH daily AS ({DAILY_MEAN_SQL})
+SELECT station_id, date, avg_aqi FROM daily
+QUALIFY date >= max(date) OVER (PARTITION BY station_id) - INTERVAL 30 DAY
+"""
+
+DAILY_TREND_SQL = f"""
+WITH observations AS ({OBSERVATIONS_SQL}),
+daily AS (
+  SELECT station_id, make_date(year, month, day) AS date, avg(aqi) AS avg_aqi
+  FROM observations GROUP BY 1, 2
+)
+SELECT station_id, date, avg_aqi FROM daily
+QUALIFY date >= max(date) OVER (PARTITION BY station_id) - INTERVAL 30 DAY
+ORDER BY station_id, date
+"""
+
+CALENDAR_PARTS_SQL = f"""
+WITH observations AS ({OBSERVATIONS_SQL})
+SELECT request_id, make_timestamp(timestamp * 1000000) AS ts, year, month, day, hour, weekday
+FROM observations
+"""
+
+SEASON_SQL = f"""
+WITH observations AS ({OBSERVATIONS_SQL})
+SELECT request_id, month,
+  CASE WHEN month IN (12, 1, 2) THEN 'winter' WHEN month IN (3, 4, 5) THEN 'spring'
+       WHEN month IN (6, 7, 8) THEN 'summer' ELSE 'fall' END AS season
+FROM observations
+"""
+
+IS_WEEKEND_SQL = f"""
+WITH observations AS ({OBSERVATIONS_SQL})
+SELECT request_id, weekday, CASE WHEN weekday >= 5 THEN 1 ELSE 0 END AS is_weekend
+FROM observations
+"""
+
+TIME_OF_DAY_SQL = f"""
+WITH observations AS ({OBSERVATIONS_SQL})
+SELECT request_id, hour,
+  CASE WHEN hour >= 6 AND hour < 12 THEN 'morning' WHEN hour >= 12 AND hour < 18 THEN 'afternoon'
+       WHEN hour >= 18 AND hour < 24 THEN 'evening' ELSE 'night' END AS time_of_day
+FROM observations
+"""
+
+INTERACTIONS_SQL = f"""
+WITH observations AS ({OBSERVATIONS_SQL})
+SELECT request_id, temperature * humidity AS temp_humidity_interaction,
+       wind_speed * pm2_5 AS wind_pm2_5_interaction
+FROM observations
+"""
+
+SQUARES_SQL = f"""
+WITH observations AS ({OBSERVATIONS_SQL})
+SELECT request_id, temperature * temperature AS temperature_squared, humidity * humidity AS humidity_squared
+FROM observations
+"""
+
+HIGH_POLLUTION_ALERT_SQL = f"""
+WITH observations AS ({OBSERVATIONS_SQL})
+SELECT request_id, aqi, CASE WHEN aqi > 150 THEN 1 ELSE 0 END AS high_pollution_alert
+FROM observations
+"""
+
+RAIN_ALERT_SQL = f"""
+WITH observations AS ({OBSERVATIONS_SQL})
+SELECT request_id, precipitation, CASE WHEN precipitation > 0 THEN 1 ELSE 0 END AS rain_alert
+FROM observations
+"""
+
+DATE_FROM_PARTS_SQL = f"""
+WITH observations AS ({OBSERVATIONS_SQL})
+SELECT request_id, make_date(year, month, day) AS date FROM observations
+"""
+
+TRIAGE_RESPONSES_SQL = """
+WITH attempts AS (
+  SELECT * FROM fetch_log
+  QUALIFY row_number() OVER (PARTITION BY request_id
+          ORDER BY landed_at, requested_at, station_id, slot_start, aqi_status, weather_status) = 1
+)
+SELECT request_id, station_id, slot_start,
+  CASE WHEN aqi_status = 200 AND weather_status = 200 THEN 'keep'
+       WHEN aqi_status = 429 OR weather_status = 429 THEN 'retry' ELSE 'drop' END AS decision,
+  CASE WHEN NOT (aqi_status = 200 AND weather_status = 200) AND (aqi_status = 429 OR weather_status = 429)
+       THEN requested_at + to_seconds(coalesce(retry_after, 60)) END AS retry_at
+FROM attempts
+"""
+
+DROP_EMPTY_READINGS_SQL = """
+WITH kept AS (
+  SELECT request_id, station_id, slot_start,
+         json_array_length(CASE WHEN json_valid(aqi_body) THEN aqi_body END, '$.list') AS n
+  FROM fetch_log WHERE aqi_status = 200 AND weather_status = 200
+  QUALIFY row_number() OVER (PARTITION BY request_id
+          ORDER BY landed_at, requested_at, station_id, slot_start, aqi_status, weather_status) = 1
+)
+SELECT request_id, station_id, slot_start, CAST(n AS INTEGER) AS n_readings FROM kept
+WHERE n > 0
+"""
+
+EPOCH_AND_DATE_KEYS_SQL = """
+WITH r AS (
+  SELECT * FROM fetch_log
+  QUALIFY row_number() OVER (PARTITION BY request_id
+          ORDER BY landed_at, requested_at, station_id, slot_start, aqi_status, weather_status) = 1
+)
+SELECT request_id, make_timestamp(slot_start * 1000000) AS slot_ts,
+       strftime(make_timestamp(slot_start * 1000000), '%Y-%m-%d') AS slot_date,
+       slot_start + 3600 AS next_slot, CAST(floor(epoch(requested_at)) AS BIGINT) AS requested_epoch
+FROM r
+"""
