@@ -179,3 +179,64 @@ SELECT request_id, make_timestamp(slot_start * 1000000) AS slot_ts,
        slot_start + 3600 AS next_slot, CAST(floor(epoch(requested_at)) AS BIGINT) AS requested_epoch
 FROM r
 """
+
+# Hourly spine: every station of stations, 2024-01-01 00:00 UTC to 365 days later, inclusive.
+TIME_SPINE_SQL = """
+SELECT s.station_id, t.slot_start, t.slot_start + 3600 AS slot_end
+FROM (SELECT DISTINCT station_id FROM stations WHERE station_id IS NOT NULL) s
+CROSS JOIN (SELECT range AS slot_start FROM range(1704067200, 1704067200 + 365 * 86400 + 1, 3600)) t
+"""
+
+# Earliest reading inside each spine slot of each station.
+FIRST_READING_IN_SLOT_SQL = f"""
+WITH kept AS (
+  SELECT request_id, station_id, slot_start, requested_at, landed_at, aqi_status, weather_status,
+         CASE WHEN json_valid(aqi_body) THEN aqi_body END AS a
+  FROM fetch_log WHERE aqi_status = 200 AND weather_status = 200
+), present AS (
+  SELECT * FROM kept WHERE json_type(a, '$.list') = 'ARRAY'
+  QUALIFY row_number() OVER (PARTITION BY request_id
+          ORDER BY landed_at, requested_at, station_id, slot_start, aqi_status, weather_status) = 1
+), lists AS (
+  SELECT station_id, request_id, json_extract(a, '$.list[*]') AS l FROM present
+  WHERE station_id IN (SELECT station_id FROM stations)
+), items AS (
+  SELECT station_id, request_id, generate_subscripts(l, 1) - 1 AS pos, unnest(l) AS r FROM lists
+), readings AS (
+  SELECT station_id, request_id, pos,
+         CAST(trunc({_num('r', '$.dt')}) AS BIGINT) AS dt,
+         {_whole(_num('r', '$.main.aqi'))} AS aqi
+  FROM items
+), candidates AS (
+  SELECT station_id, request_id, pos, dt, aqi, j.range AS j
+  FROM readings, range(
+      CAST(greatest(ceil((dt - 1704067200 - 3600) / 3600), 0) AS BIGINT),
+      CAST(least(floor((dt - 1704067200) / 3600), 8760) AS BIGINT) + 1) j
+  WHERE dt IS NOT NULL
+)
+SELECT station_id, 1704067200 + j * 3600 AS slot_start, dt AS reading_dt, request_id, aqi
+FROM candidates
+QUALIFY row_number() OVER (PARTITION BY station_id, j ORDER BY dt, request_id, pos) = 1
+"""
+
+REGULAR_GRID_SQL = f"""
+WITH spine AS ({TIME_SPINE_SQL}), firsts AS ({FIRST_READING_IN_SLOT_SQL})
+SELECT spine.station_id, spine.slot_start, firsts.request_id IS NOT NULL AS has_reading,
+       firsts.reading_dt, firsts.request_id, firsts.aqi
+FROM spine LEFT JOIN firsts USING (station_id, slot_start)
+"""
+
+# Latest successful geocoder response per station whose body is a JSON array; first hit decides.
+RESOLVE_LOCATIONS_SQL = f"""
+WITH ok AS (
+  SELECT station_id, request_id, requested_at, body FROM geocode_log
+  WHERE status = 200 AND json_valid(body) AND json_type(body) = 'ARRAY'
+  QUALIFY row_number() OVER (PARTITION BY station_id ORDER BY requested_at DESC, request_id DESC) = 1
+)
+SELECT station_id,
+       CASE WHEN json_array_length(body) > 0 THEN {_num('body', '$[0].lat')} END AS lat,
+       CASE WHEN json_array_length(body) > 0 THEN {_num('body', '$[0].lon')} END AS lon,
+       json_array_length(body) > 0 AS found,
+       requested_at AS resolved_at
+FROM ok
+"""

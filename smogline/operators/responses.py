@@ -39,20 +39,33 @@ STORE_COLUMNS = ["station_id", "request_id", "timestamp", *STORE_MEASURES]
 COPY_ORDER = ("landed_at", "requested_at", "station_id", "slot_start", "aqi_status", "weather_status")
 
 
-def one_copy_per_key(df: DataFrame, key: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
+def one_copy_per_key(
+    df: DataFrame, key: Sequence[str], order: Sequence[str | Column], keep_if: str | None = None
+) -> DataFrame:
     """Keep the first row of each key by ``order`` (nulls last).
 
+    With ``keep_if`` (a boolean column), only rows where it is true count:
+    they are ordered first and the rest are dropped after the pick.  This
+    equals filtering before the pick, but the filter stays above the window,
+    so Catalyst cannot push it below the projection that parses the bodies
+    and parse them a second time.
+
     ``row_number() == 1`` lets Spark insert a partial group limit before the
     shuffle, so repeated copies are dropped map-side where they meet.
     """
     cols = [F.col(c).asc_nulls_last() if isinstance(c, str) else c for c in order]
+    if keep_if:
+        cols = [F.col(keep_if).desc_nulls_last(), *cols]
     w = Window.partitionBy(*key).orderBy(*cols)
-    return df.withColumn("_copy", F.row_number().over(w)).where(F.col("_copy") == 1).drop("_copy")
+    out = df.withColumn("_copy", F.row_number().over(w)).where(F.col("_copy") == 1).drop("_copy")
+    if keep_if:
+        out = out.where(F.col(keep_if)).drop(keep_if)
+    return out
 
 
-def one_copy_per_request(df: DataFrame, extra_order: Sequence[str] = ()) -> DataFrame:
+def one_copy_per_request(df: DataFrame, extra_order: Sequence[str] = (), keep_if: str | None = None) -> DataFrame:
     order = [c for c in COPY_ORDER if c in df.columns] + list(extra_order)
-    return one_copy_per_key(df, ["request_id"], order)
+    return one_copy_per_key(df, ["request_id"], order, keep_if)
 
 
 def kept(log: DataFrame) -> Column:
@@ -89,16 +102,6 @@ def triage_responses(log: DataFrame, default_retry_seconds: int = 60) -> DataFra
 
 # ---------------------------------------------------------------- reading lists
 
-def _parsed_kept(log: DataFrame) -> DataFrame:
-    return log.where(kept(log)).select(
-        "request_id", "station_id", "mode", "slot_start", "requested_at", "landed_at",
-        "aqi_status", "weather_status",
-        jf.parse_aqi_body("aqi_body").alias("a"),
-        jf.parse_weather_body("weather_body").alias("w"),
-        "aqi_body", "weather_body",
-    )
-
-
 def drop_empty_readings(log: DataFrame) -> DataFrame:
     """Kept responses whose air-quality reading list parses and is non-empty, with its length."""
     parsed = log.where(kept(log)).select(
@@ -150,10 +153,11 @@ def flatten_observations(log: DataFrame) -> DataFrame:
         jf.parse_weather_body("weather_body").alias("w"),
     )
     values = _observation_values(F.col("a"), F.col("w"))
-    rows = parsed.where(_observation_row_present(F.col("a"), F.col("w"))).select(
-        *COPY_ORDER, "request_id", *[v.alias(k) for k, v in values.items()]
+    rows = parsed.select(
+        *COPY_ORDER, "request_id", *[v.alias(k) for k, v in values.items()],
+        F.coalesce(_observation_row_present(F.col("a"), F.col("w")), F.lit(False)).alias("_present"),
     )
-    rows = one_copy_per_request(rows)
+    rows = one_copy_per_request(rows, keep_if="_present")
     parts = cal.calendar_columns("timestamp")
     return rows.select(
         "station_id", "request_id", "timestamp",
@@ -182,10 +186,9 @@ def unparseable_responses(log: DataFrame) -> DataFrame:
         F.when(F.coalesce(bad_aqi, F.lit(False)), F.lit("air-quality body is not a JSON object"))
         .when(F.coalesce(bad_weather, F.lit(False)), F.lit("weather body is not a JSON object"))
     )
-    flagged = parsed.withColumn("reason", reason).where(F.col("reason").isNotNull())
-    return one_copy_per_request(flagged.drop("a", "w", "aqi_body", "weather_body")).select(
-        "request_id", "station_id", "slot_start", "reason"
-    )
+    flagged = parsed.select(*COPY_ORDER, "request_id", reason.alias("reason"))
+    flagged = flagged.withColumn("_bad", F.col("reason").isNotNull())
+    return one_copy_per_request(flagged, keep_if="_bad").select("request_id", "station_id", "slot_start", "reason")
 
 
 # ---------------------------------------------------------------- strict hourly rows
@@ -260,12 +263,13 @@ def station_daily_weather(log: DataFrame) -> DataFrame:
         jf.parse_weather_body("weather_body").alias("w"),
     )
     first_day = F.get(F.col("w")["forecast"]["forecastday"], 0)
-    rows = parsed.where(F.size(F.col("w")["forecast"]["forecastday"]) > 0).select(
+    rows = parsed.select(
         *COPY_ORDER, "request_id",
         F.try_to_date(first_day["date"], "yyyy-MM-dd").alias("date"),
         *[first_day["day"][src].alias(name) for src, name in jf.DAY_WEATHER_FIELDS],
+        F.coalesce(F.size(F.col("w")["forecast"]["forecastday"]) > 0, F.lit(False)).alias("_present"),
     )
-    rows = one_copy_per_request(rows)
+    rows = one_copy_per_request(rows, keep_if="_present")
     measures = [name for _, name in jf.DAY_WEATHER_FIELDS]
     latest = F.max_by(F.struct(*measures), F.struct("requested_at", "request_id"))
     return (
@@ -281,13 +285,14 @@ def air_quality_readings(log: DataFrame) -> DataFrame:
         *COPY_ORDER, "request_id", jf.parse_aqi_body("aqi_body").alias("a")
     )
     first = F.get(F.col("a")["list"], 0)
-    rows = parsed.where(F.size(F.col("a")["list"]) > 0).select(
+    rows = parsed.select(
         *COPY_ORDER, "request_id",
         first["dt"].cast("bigint").alias("timestamp"),
         jf.whole_number(first["main"]["aqi"]).alias("aqi"),
         first["components"]["pm2_5"].alias("pm2_5"),
+        F.coalesce(F.size(F.col("a")["list"]) > 0, F.lit(False)).alias("_present"),
     )
-    return one_copy_per_request(rows).select(
+    return one_copy_per_request(rows, keep_if="_present").select(
         "request_id", "station_id", "slot_start", "timestamp", "aqi", "pm2_5"
     )
 
@@ -309,8 +314,8 @@ def forecast_responses(forecast_log: DataFrame) -> DataFrame:
     parsed = forecast_log.where(F.col("status") == 200).select(
         "request_id", "station_id", "requested_at", "days", jf.parse_forecast_body("body").alias("f")
     )
-    parsed = parsed.where(F.col("f")["forecast"].isNotNull())
-    return one_copy_per_key(parsed, ["request_id"], ["requested_at", "station_id"])
+    parsed = parsed.withColumn("_present", F.col("f")["forecast"].isNotNull())
+    return one_copy_per_key(parsed, ["request_id"], ["requested_at", "station_id"], keep_if="_present")
 
 
 def explode_hourly_forecast(forecast_log: DataFrame) -> DataFrame:
@@ -340,7 +345,7 @@ def local_time_parts(hourly: DataFrame, stations: DataFrame) -> DataFrame:
     zones = stations.select("station_id", "timezone").dropDuplicates(["station_id"])
     rows = hourly.join(zones, "station_id", "left")
     spark = hourly.sparkSession
-    known = spark.createDataFrame([(z,) for z in _known_zones()], "zone string")
+    known = spark.createDataFrame([(z,) for z in known_zone_names(spark)], "zone string")
     rows = rows.join(F.broadcast(known), rows["timezone"] == known["zone"], "left")
     zone = F.coalesce(F.col("zone"), F.lit("UTC"))
     parts = cal.local_time_columns("timestamp", zone)
@@ -350,11 +355,14 @@ def local_time_parts(hourly: DataFrame, stations: DataFrame) -> DataFrame:
     )
 
 
-def _known_zones() -> list[str]:
-    """Region-based zone names the JVM knows (a fixed list of a few hundred)."""
-    from zoneinfo import available_timezones
+def known_zone_names(spark) -> list[str]:
+    """Region-based zone names the JVM accepts: a fixed list of about 600 names."""
+    try:
+        return sorted(str(z) for z in spark.sparkContext._jvm.java.time.ZoneId.getAvailableZoneIds())
+    except Exception:
+        from zoneinfo import available_timezones
 
-    return sorted(available_timezones())
+        return sorted(available_timezones())
 
 
 # ---------------------------------------------------------------- request keys

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from smogline.functions import calendar as cal
-from smogline.operators import responses, trend
+from smogline.operators import locations, responses, slots, trend
 from smogline.session import use_utc
 from smogline.sources import tables
 
@@ -132,3 +132,24 @@ def local_time_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     hourly = responses.explode_hourly_forecast(tables.forecast_log(spark, data_dir))
     return responses.local_time_parts(hourly, tables.stations(spark, data_dir))
 
+
+
+def time_spine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly request slots of every station over 2024, both ends inclusive."""
+    return slots.time_spine(tables.stations(spark, data_dir))
+
+
+def first_reading_in_slot(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_utc(spark)
+    return slots.first_reading_in_slot(tables.fetch_log(spark, data_dir), tables.stations(spark, data_dir))
+
+
+def regular_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_utc(spark)
+    return slots.regular_grid(tables.fetch_log(spark, data_dir), tables.stations(spark, data_dir))
+
+
+def resolve_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coordinates of each station from its latest usable geocoder response."""
+    use_utc(spark)
+    return locations.resolve_locations(tables.geocode_log(spark, data_dir))

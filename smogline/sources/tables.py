@@ -35,8 +35,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str, columns: list[str]
     return df
 
 
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that landed in fewer splits than the cluster has cores.
+
+    A landing file written as one row group is read by one task, and the
+    JSON parsing that follows would run on one core.  Large inputs have many
+    splits and pass through untouched; the split count is known at planning
+    time, so the check runs no job.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def fetch_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "fetch_log")
+    return spread_small_scan(read_table(spark, data_dir, "fetch_log"))
 
 
 def stations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +62,7 @@ def geocode_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "forecast_log")
+    return spread_small_scan(read_table(spark, data_dir, "forecast_log"))
 
 
 def model_specs(spark: SparkSession, data_dir: str) -> DataFrame:
