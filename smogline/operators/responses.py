@@ -166,6 +166,21 @@ def flatten_observations(log: DataFrame) -> DataFrame:
     )
 
 
+def observations_from_envelopes(envelopes: DataFrame) -> DataFrame:
+    """Observation rows from landed envelopes (parsed ``aqi`` and ``weather`` structs)."""
+    a, w = F.col("aqi"), F.col("weather")
+    values = _observation_values(a, w)
+    rows = envelopes.where(F.coalesce(_observation_row_present(a, w), F.lit(False))).select(
+        "station_id", "request_id", *[v.alias(k) for k, v in values.items()]
+    )
+    parts = cal.calendar_columns("timestamp")
+    return rows.select(
+        "station_id", "request_id", "timestamp",
+        *[parts[k].alias(k) for k in ("year", "month", "day", "hour", "weekday")],
+        "aqi", *jf.POLLUTANTS, "temperature", "humidity", "wind_speed", "precipitation",
+    )
+
+
 def unparseable_responses(log: DataFrame) -> DataFrame:
     """Kept responses whose air-quality or weather body is not a JSON object.
 
