@@ -79,14 +79,40 @@ def duckdb_rows(sql: str, data_dir: str, tables=("fetch_log", "stations", "geoco
     return cols, cur.fetchall()
 
 
+def _sig(v):
+    if isinstance(v, float):
+        return float(f"{v:.9g}")
+    return v
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6)
+    return a == b
+
+
+def _row_key(row):
+    return tuple((v is None, str(type(v)), _sig(v) if v is not None else 0) for v in row)
+
+
 def assert_same_bag(df, sql: str, data_dir: str, places: int = 6):
-    """The Spark result equals the DuckDB reference as a bag of rows (doubles rounded)."""
+    """The Spark result equals the DuckDB reference as a bag of rows.
+
+    Doubles agree to 6 decimal places, or to 9 significant digits for large
+    magnitudes where the summation order of the two engines shows.
+    """
     cols, ref = duckdb_rows(sql, data_dir)
     assert df.columns == cols, (df.columns, cols)
     got = [tuple(_norm(v, places) for v in r) for r in df.collect()]
     want = [tuple(_norm(v, places) for v in r) for r in ref]
     cg, cw = Counter(got), Counter(want)
-    missing = list((cw - cg).elements())[:5]
-    extra = list((cg - cw).elements())[:5]
-    assert not missing and not extra, f"rows differ; missing {missing} extra {extra}"
+    missing = list((cw - cg).elements())
+    extra = list((cg - cw).elements())
+    if missing or extra:
+        missing.sort(key=_row_key)
+        extra.sort(key=_row_key)
+        ok = len(missing) == len(extra) and all(
+            all(_close(a, b) for a, b in zip(m, e)) for m, e in zip(missing, extra)
+        )
+        assert ok, f"rows differ; missing {missing[:5]} extra {extra[:5]}"
     return len(got)
