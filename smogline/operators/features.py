@@ -90,9 +90,15 @@ def feature_table(observations: DataFrame, n: int = 24, alert_threshold: float =
 
 
 def write_feature_table(features: DataFrame, path: str) -> None:
-    """Write the table as Parquet partitioned by the UTC date of each reading."""
+    """Write the table as Parquet partitioned by the UTC date of each reading.
+
+    A rebalance on the date lets adaptive execution merge small partitions
+    and split a date that is too large, so each date gets few, well-sized
+    files without one task per date.
+    """
     (
         features.withColumn("date", cal.utc_date("timestamp"))
+        .hint("rebalance", "date")
         .write.mode("overwrite")
         .partitionBy("date")
         .parquet(path)

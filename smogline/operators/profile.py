@@ -156,51 +156,51 @@ def bivariate_counts(df: DataFrame, x: str = "temperature", y: str = "aqi") -> D
 
 # ---------------------------------------------------------------- correlation
 
-_PAIR_SCHEMA = "a int, b int, n double, sa double, sb double, saa double, sbb double, sab double, " \
+_PAIR_SCHEMA = "a int, b int, n double, ma double, mb double, m2a double, m2b double, c double, " \
                "mina double, maxa double, minb double, maxb double"
 
 
-def _pair_sums(means: np.ndarray, columns: list[str]):
+def _pair_moments(columns: list[str]):
+    """Per partition: pairwise-complete count, means, second moments and co-moment of every column pair.
+
+    Values are shifted by a value of their own column first, so the sums
+    stay small and the moments keep their precision.
+    """
     k = len(columns)
 
     def fn(batches):
-        acc = None
-        for pdf in batches:
-            x = pdf[columns].to_numpy(dtype="float64", na_value=np.nan)
-            m = ~np.isnan(x)
-            xc = np.where(m, x - means, 0.0)
-            mf = m.astype("float64")
-            part = (
-                mf.T @ mf,            # n_ab: rows where both are present
-                xc.T @ mf,            # sum of a over rows where b is present
-                (xc * xc).T @ mf,     # sum of a^2 over rows where b is present
-                xc.T @ xc,            # sum of a*b
-            )
-            big = np.where(m, x, np.inf)
-            small = np.where(m, x, -np.inf)
-            mins = np.full((k, k), np.inf)
-            maxs = np.full((k, k), -np.inf)
-            for j in range(k):
-                rows = m[:, j]
-                if rows.any():
-                    mins[:, j] = big[rows].min(axis=0)
-                    maxs[:, j] = small[rows].max(axis=0)
-            if acc is None:
-                acc = [*part, mins, maxs]
-            else:
-                for i in range(4):
-                    acc[i] = acc[i] + part[i]
-                acc[4] = np.minimum(acc[4], mins)
-                acc[5] = np.maximum(acc[5], maxs)
-        if acc is None:
+        frames = [pdf[columns] for pdf in batches]
+        if not frames:
             return
-        n, sa, saa, sab = acc[0], acc[1], acc[2], acc[3]
+        x = pd.concat(frames, ignore_index=True).to_numpy(dtype="float64", na_value=np.nan)
+        m = ~np.isnan(x)
+        shift = np.array([x[m[:, j], j][0] if m[:, j].any() else 0.0 for j in range(k)])
+        xs = np.where(m, x - shift, 0.0)
+        mf = m.astype("float64")
+        n = mf.T @ mf
+        s = xs.T @ mf                  # sum of a over rows where b is present
+        ss = (xs * xs).T @ mf          # sum of a^2 over rows where b is present
+        sab = xs.T @ xs
+        with np.errstate(invalid="ignore", divide="ignore"):
+            mean_a = np.where(n > 0, s / n, 0.0)
+            m2 = np.where(n > 0, ss - s * mean_a, 0.0)
+            c = np.where(n > 0, sab - s * mean_a.T, 0.0)
+        big = np.where(m, x, np.inf)
+        small = np.where(m, x, -np.inf)
+        mins = np.full((k, k), np.inf)
+        maxs = np.full((k, k), -np.inf)
+        for j in range(k):
+            rows = m[:, j]
+            if rows.any():
+                mins[:, j] = big[rows].min(axis=0)
+                maxs[:, j] = small[rows].max(axis=0)
+        ma = mean_a + shift[:, None]
         a_idx, b_idx = np.meshgrid(np.arange(k), np.arange(k), indexing="ij")
         yield pd.DataFrame({
             "a": a_idx.ravel().astype("int32"), "b": b_idx.ravel().astype("int32"),
-            "n": n.ravel(), "sa": sa.ravel(), "sb": sa.T.ravel(),
-            "saa": saa.ravel(), "sbb": saa.T.ravel(), "sab": sab.ravel(),
-            "mina": acc[4].ravel(), "maxa": acc[5].ravel(), "minb": acc[4].T.ravel(), "maxb": acc[5].T.ravel(),
+            "n": n.ravel(), "ma": ma.ravel(), "mb": ma.T.ravel(),
+            "m2a": m2.ravel(), "m2b": m2.T.ravel(), "c": c.ravel(),
+            "mina": mins.ravel(), "maxa": maxs.ravel(), "minb": mins.T.ravel(), "maxb": maxs.T.ravel(),
         })
 
     return fn
@@ -209,31 +209,37 @@ def _pair_sums(means: np.ndarray, columns: list[str]):
 def correlation_matrix(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Pearson r of every ordered column pair over rows where both are non-null.
 
-    Each partition builds the pairwise co-moment sums of its rows as small
-    k-by-k matrices (vectorised), centred on the column means for accuracy;
-    the partial matrices are summed per pair.  r is null for fewer than two
-    shared rows or when either column is constant on them.
+    One pass: each partition reduces its rows to pairwise moments (k-by-k
+    matrices, vectorised); the per-partition moments are merged exactly
+    (parallel-variance formulas) on a table of partitions x k^2 rows.  r is
+    null for fewer than two shared rows or when either column is constant on
+    them.
     """
+    from pyspark.sql import Window
+
     cols = list(columns) if columns is not None else numeric_columns(df)
     spark = df.sparkSession
     data = df.select(*[F.col(c).cast("double").alias(c) for c in cols])
-    mean_row = data.agg(*[F.avg(c).alias(c) for c in cols]).first()
-    means = np.array([0.0 if mean_row[c] is None else mean_row[c] for c in cols])
-    partial = data.mapInPandas(_pair_sums(means, cols), _PAIR_SCHEMA)
-    sums = partial.groupBy("a", "b").agg(
-        F.sum("n").alias("n"), F.sum("sa").alias("sa"), F.sum("sb").alias("sb"),
-        F.sum("saa").alias("saa"), F.sum("sbb").alias("sbb"), F.sum("sab").alias("sab"),
+    part = data.mapInPandas(_pair_moments(cols), _PAIR_SCHEMA).where(F.col("n") > 0)
+    pair = Window.partitionBy("a", "b")
+    part = part.withColumn("ga", F.sum(F.col("n") * F.col("ma")).over(pair) / F.sum("n").over(pair)).withColumn(
+        "gb", F.sum(F.col("n") * F.col("mb")).over(pair) / F.sum("n").over(pair)
+    )
+    da, db = F.col("ma") - F.col("ga"), F.col("mb") - F.col("gb")
+    sums = part.groupBy("a", "b").agg(
+        F.sum("n").alias("n"),
+        F.sum(F.col("m2a") + F.col("n") * da * da).alias("va"),
+        F.sum(F.col("m2b") + F.col("n") * db * db).alias("vb"),
+        F.sum(F.col("c") + F.col("n") * da * db).alias("cov"),
         F.min("mina").alias("mina"), F.max("maxa").alias("maxa"),
         F.min("minb").alias("minb"), F.max("maxb").alias("maxb"),
     )
-    n = F.col("n")
-    cov = F.col("sab") - F.col("sa") * F.col("sb") / n
-    va = F.col("saa") - F.col("sa") * F.col("sa") / n
-    vb = F.col("sbb") - F.col("sb") * F.col("sb") / n
-    valid = (n >= 2) & (F.col("mina") < F.col("maxa")) & (F.col("minb") < F.col("maxb"))
-    r = F.when(valid, F.least(F.lit(1.0), F.greatest(F.lit(-1.0), cov / F.sqrt(va * vb))))
+    valid = (F.col("n") >= 2) & (F.col("mina") < F.col("maxa")) & (F.col("minb") < F.col("maxb"))
+    r = F.when(valid, F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.col("cov") / F.sqrt(F.col("va") * F.col("vb")))))
     names = spark.createDataFrame(list(enumerate(cols)), "i int, name string")
     out = sums.select("a", "b", r.alias("r"))
+    full = spark.createDataFrame([(i, j) for i in range(len(cols)) for j in range(len(cols))], "a int, b int")
+    out = full.join(out, ["a", "b"], "left")
     out = out.join(F.broadcast(names.withColumnRenamed("i", "a").withColumnRenamed("name", "col_a")), "a")
     out = out.join(F.broadcast(names.withColumnRenamed("i", "b").withColumnRenamed("name", "col_b")), "b")
     return out.select("col_a", "col_b", "r")

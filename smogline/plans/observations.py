@@ -153,3 +153,15 @@ def resolve_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coordinates of each station from its latest usable geocoder response."""
     use_utc(spark)
     return locations.resolve_locations(tables.geocode_log(spark, data_dir))
+
+
+def unparseable_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kept responses whose bodies are not JSON objects (the quarantine), with the reason."""
+    use_utc(spark)
+    return responses.unparseable_responses(tables.fetch_log(spark, data_dir))
+
+
+def rejected_current(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly responses failing the strict store check, with the first failing field."""
+    use_utc(spark)
+    return responses.rejected_current(tables.fetch_log(spark, data_dir))

@@ -32,6 +32,11 @@ def _written(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def written_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature rows written once to the work area, for jobs that read them several times."""
+    return _written(spark, feature_rows(spark, data_dir), "feature_rows")
+
+
 def training_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model matrix (means and codes over all rows) written as the training table."""
     return _written(spark, prepare.model_matrix(feature_rows(spark, data_dir)), "model_matrix")
