@@ -240,3 +240,137 @@ SELECT station_id,
        requested_at AS resolved_at
 FROM ok
 """
+
+_COPY = "ORDER BY landed_at, requested_at, station_id, slot_start, aqi_status, weather_status"
+_STORE_MEASURES = ["aqi", "co", "no2", "o3", "pm2_5", "pm10", "temperature", "humidity", "wind_speed", "precipitation"]
+_STORE_SELECT = ", ".join(["station_id", "request_id", "timestamp", *_STORE_MEASURES])
+
+# Every landed hourly row flattened strictly; accepted when the list, the day and all ten measures are present.
+STORE_ROWS_SQL = f"""
+WITH h AS (
+  SELECT request_id, station_id, slot_start, requested_at, landed_at, aqi_status, weather_status,
+         CASE WHEN json_valid(aqi_body) THEN aqi_body END AS a,
+         CASE WHEN json_valid(weather_body) THEN weather_body END AS w
+  FROM fetch_log WHERE mode = 'hourly' AND aqi_status = 200 AND weather_status = 200
+), v AS (
+  SELECT station_id, request_id, slot_start AS timestamp,
+         {_whole(_num('a', '$.list[0].main.aqi'))} AS aqi,
+         {", ".join(f"{_num('a', f'$.list[0].components.{p}')} AS {p}" for p in ["co", "no2", "o3", "pm2_5", "pm10"])},
+         {_WEATHER_SELECT},
+         coalesce(json_array_length(a, '$.list') > 0, false)
+           AND coalesce(json_array_length(w, '$.forecast.forecastday') > 0, false) AS has_parts,
+         landed_at, requested_at, slot_start, aqi_status, weather_status
+  FROM h
+)
+SELECT *, has_parts AND {" AND ".join(f"{m} IS NOT NULL" for m in _STORE_MEASURES)} AS accepted FROM v
+"""
+
+FLATTEN_CURRENT_SQL = f"""
+WITH s AS ({STORE_ROWS_SQL}), one AS (SELECT * FROM s QUALIFY row_number() OVER (PARTITION BY request_id {_COPY}) = 1)
+SELECT {_STORE_SELECT} FROM one WHERE accepted
+"""
+
+REJECTED_CURRENT_COUNT_SQL = f"""
+WITH s AS ({STORE_ROWS_SQL}), one AS (SELECT * FROM s QUALIFY row_number() OVER (PARTITION BY request_id {_COPY}) = 1)
+SELECT count(*) AS n FROM one WHERE NOT accepted
+"""
+
+# The whole store after ingesting every landed hourly row: a bag, repeats kept.
+HOURLY_INGEST_SQL = f"WITH s AS ({STORE_ROWS_SQL}) SELECT {_STORE_SELECT} FROM s WHERE accepted"
+
+STORE_DEDUP_SQL = f"""
+WITH s AS ({STORE_ROWS_SQL})
+SELECT {_STORE_SELECT} FROM s WHERE accepted
+QUALIFY row_number() OVER (PARTITION BY station_id, timestamp ORDER BY landed_at, request_id) = 1
+"""
+
+DEDUP_INGEST_STREAM_SQL = f"""
+WITH s AS ({STORE_ROWS_SQL}), a AS (SELECT * FROM s WHERE accepted),
+g AS (SELECT *, lag(landed_at) OVER (PARTITION BY station_id, timestamp ORDER BY landed_at, request_id) AS prev FROM a)
+SELECT {_STORE_SELECT}, landed_at FROM g
+WHERE prev IS NULL OR epoch_us(landed_at) - epoch_us(prev) > CAST(86400000000 AS BIGINT)
+"""
+
+UNION_BY_NAME_SQL = f"""
+WITH c AS ({FLATTEN_CURRENT_SQL}), o AS ({OBSERVATIONS_SQL})
+SELECT station_id, request_id, timestamp, CAST(NULL AS INTEGER) AS year, CAST(NULL AS INTEGER) AS month,
+       CAST(NULL AS INTEGER) AS day, CAST(NULL AS INTEGER) AS hour, CAST(NULL AS INTEGER) AS weekday, aqi,
+       co, CAST(NULL AS DOUBLE) AS no, no2, o3, CAST(NULL AS DOUBLE) AS so2, pm2_5, pm10, CAST(NULL AS DOUBLE) AS nh3,
+       temperature, humidity, wind_speed, precipitation FROM c
+UNION ALL SELECT * FROM o
+"""
+
+# The latest weather response per station and date (first forecast day), one copy per request.
+STATION_DAILY_WEATHER_SQL = f"""
+WITH r AS (
+  SELECT request_id, station_id, slot_start, requested_at, landed_at, aqi_status, weather_status,
+         CASE WHEN json_valid(weather_body) THEN weather_body END AS w
+  FROM fetch_log WHERE weather_status = 200
+), one AS (
+  SELECT * FROM r WHERE coalesce(json_array_length(w, '$.forecast.forecastday') > 0, false)
+  QUALIFY row_number() OVER (PARTITION BY request_id {_COPY}) = 1
+), d AS (
+  SELECT station_id, request_id, requested_at,
+         try_strptime(json_extract_string(w, '$.forecast.forecastday[0].date'), '%Y-%m-%d')::DATE AS date,
+         {_WEATHER_SELECT}
+  FROM one
+)
+SELECT station_id, date, temperature, humidity, wind_speed, precipitation FROM d
+QUALIFY row_number() OVER (PARTITION BY station_id, date ORDER BY requested_at DESC, request_id DESC) = 1
+"""
+
+ENRICH_DAILY_WEATHER_SQL = f"""
+WITH r AS (
+  SELECT request_id, station_id, slot_start, requested_at, landed_at, aqi_status, weather_status,
+         CASE WHEN json_valid(aqi_body) THEN aqi_body END AS a
+  FROM fetch_log WHERE aqi_status = 200
+), one AS (
+  SELECT * FROM r WHERE coalesce(json_array_length(a, '$.list') > 0, false)
+  QUALIFY row_number() OVER (PARTITION BY request_id {_COPY}) = 1
+), readings AS (
+  SELECT request_id, station_id, CAST(trunc({_num('a', '$.list[0].dt')}) AS BIGINT) AS timestamp,
+         {_whole(_num('a', '$.list[0].main.aqi'))} AS aqi, {_num('a', '$.list[0].components.pm2_5')} AS pm2_5,
+         CAST(make_timestamp(slot_start * 1000000) AS DATE) AS date
+  FROM one
+), weather AS ({STATION_DAILY_WEATHER_SQL})
+SELECT r.request_id, r.station_id, r.timestamp, r.aqi, r.pm2_5, r.date,
+       w.temperature, w.humidity, w.wind_speed, w.precipitation
+FROM readings r JOIN weather w ON r.station_id = w.station_id AND r.date = w.date
+"""
+
+_HOUR_FIELDS = [("temp_c", "temperature"), ("humidity", "humidity"), ("wind_kph", "wind_speed"),
+                ("precip_mm", "precipitation")]
+
+# One row per forecast day and hour of each successful forecast response.
+EXPLODE_HOURLY_FORECAST_SQL = f"""
+WITH r AS (
+  SELECT request_id, station_id, body FROM forecast_log
+  WHERE status = 200 AND json_valid(body) AND json_type(body, '$.forecast') = 'OBJECT'
+  QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY requested_at, station_id) = 1
+), days AS (
+  SELECT request_id, station_id, generate_subscripts(l, 1) - 1 AS day_index, unnest(l) AS d
+  FROM (SELECT *, json_extract(body, '$.forecast.forecastday[*]') AS l FROM r)
+), hours AS (
+  SELECT request_id, station_id, day_index, generate_subscripts(hl, 1) - 1 AS hour_index, unnest(hl) AS h
+  FROM (SELECT *, json_extract(d, '$.hour[*]') AS hl FROM days)
+)
+SELECT station_id, request_id, CAST(day_index AS INTEGER) AS day_index, CAST(hour_index AS INTEGER) AS hour_index,
+       CAST(trunc({_num('h', '$.time_epoch')}) AS BIGINT) AS timestamp,
+       {", ".join(f"{_num('h', f'$.{s}')} AS {n}" for s, n in _HOUR_FIELDS)}
+FROM hours
+"""
+
+HORIZON_DATES_SQL = """
+WITH r AS (
+  SELECT request_id, station_id, requested_at, body FROM forecast_log
+  WHERE status = 200 AND json_valid(body) AND json_type(body, '$.forecast') = 'OBJECT'
+  QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY requested_at, station_id) = 1
+), days AS (
+  SELECT request_id, requested_at, generate_subscripts(l, 1) - 1 AS day_index
+  FROM (SELECT *, json_extract(body, '$.forecast.forecastday[*]') AS l FROM r)
+)
+SELECT request_id, CAST(day_index AS INTEGER) AS day_index,
+       CAST(CAST(make_timestamp(CAST(floor(epoch(requested_at)) AS BIGINT) * 1000000) AS DATE)
+            + CAST(day_index + 1 AS INTEGER) AS DATE) AS date
+FROM days
+"""

@@ -33,6 +33,10 @@ CASES = [
     ("first_reading_in_slot", R.FIRST_READING_IN_SLOT_SQL),
     ("regular_grid", R.REGULAR_GRID_SQL),
     ("resolve_locations", R.RESOLVE_LOCATIONS_SQL),
+    ("flatten_current", R.FLATTEN_CURRENT_SQL),
+    ("station_daily_weather", R.STATION_DAILY_WEATHER_SQL),
+    ("enrich_daily_weather", R.ENRICH_DAILY_WEATHER_SQL),
+    ("explode_hourly_forecast", R.EXPLODE_HOURLY_FORECAST_SQL),
 ]
 
 

@@ -82,3 +82,14 @@ def test_backfill_writes_observations(spark, small_dir):
     out = P.backfill_observations(spark, small_dir)
     obs = responses.flatten_observations(tables.fetch_log(spark, small_dir).where(F.col("mode") == "backfill"))
     assert _bag(out) == _bag(obs)
+
+
+def test_store_queries_match_reference_sql(spark, small_dir):
+    from conftest import assert_same_bag
+
+    from smogline.operators import reference_sql as R
+
+    assert_same_bag(P.store_dedup(spark, small_dir), R.STORE_DEDUP_SQL, small_dir)
+    assert_same_bag(P.union_by_name(spark, small_dir), R.UNION_BY_NAME_SQL, small_dir)
+    assert_same_bag(P.hourly_ingest(spark, small_dir), R.HOURLY_INGEST_SQL, small_dir)
+    assert_same_bag(P.dedup_ingest_stream(spark, small_dir), R.DEDUP_INGEST_STREAM_SQL, small_dir)
