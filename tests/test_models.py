@@ -104,3 +104,14 @@ def test_metrics_on_constant_label(spark):
     df = spark.createDataFrame([(2, 2.0), (2, 2.5)], "aqi int, prediction double")
     r = prepare.regression_metrics(df).first()
     assert r["n"] == 2 and r["r2"] is None and r["mae"] == pytest.approx(0.25)
+
+
+@pytest.mark.parametrize("name", ["feature_target_split", "impute_mean", "fill_unknown", "label_encode",
+                                  "model_matrix", "recombine_splits", "regression_metrics"])
+def test_preparation_matches_reference_sql(spark, small_dir, name):
+    from conftest import assert_same_bag
+
+    from smogline.operators import prepare_sql
+    from smogline.plans import training
+
+    assert_same_bag(getattr(training, name)(spark, small_dir), getattr(prepare_sql, name.upper() + "_SQL"), small_dir)
