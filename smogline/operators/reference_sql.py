@@ -374,3 +374,18 @@ SELECT request_id, CAST(day_index AS INTEGER) AS day_index,
             + CAST(day_index + 1 AS INTEGER) AS DATE) AS date
 FROM days
 """
+
+# Hour, day and month of each forecast hour in its station's zone (UTC when the zone is missing).
+LOCAL_TIME_PARTS_SQL = f"""
+WITH h AS ({EXPLODE_HOURLY_FORECAST_SQL}),
+z AS (SELECT station_id, any_value(timezone) AS tz FROM stations GROUP BY station_id),
+l AS (
+  SELECT h.request_id, h.day_index, h.hour_index,
+         timezone(coalesce(z.tz, 'UTC'), to_timestamp(h.timestamp)) AS t
+  FROM h LEFT JOIN z ON h.station_id = z.station_id
+)
+SELECT request_id, day_index, hour_index,
+       CAST(hour(t) AS INTEGER) AS local_hour, CAST(day(t) AS INTEGER) AS local_day,
+       CAST(month(t) AS INTEGER) AS local_month
+FROM l
+"""

@@ -37,6 +37,7 @@ CASES = [
     ("station_daily_weather", R.STATION_DAILY_WEATHER_SQL),
     ("enrich_daily_weather", R.ENRICH_DAILY_WEATHER_SQL),
     ("explode_hourly_forecast", R.EXPLODE_HOURLY_FORECAST_SQL),
+    ("local_time_parts", R.LOCAL_TIME_PARTS_SQL),
 ]
 
 
