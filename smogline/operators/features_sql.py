@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the series features and the feature table.
+"""DuckDB statements for the series features and the feature table.
 
 Windows are stated the plain way, partitioned by station and ordered by
 (timestamp, request_id); the Spark operators compute the same values on
@@ -7,7 +7,7 @@ position buckets.
 
 from __future__ import annotations
 
-from smogline.operators.reference_sql import OBSERVATIONS_SQL
+from smogline.operators.responses_sql import OBSERVATIONS_SQL
 
 _S = "PARTITION BY station_id ORDER BY timestamp, request_id"
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the preparation of the training matrix."""
+"""DuckDB statements for the preparation of the training matrix."""
 
 from __future__ import annotations
 

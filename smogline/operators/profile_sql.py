@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the profile of the feature table."""
+"""DuckDB statements for the profile of the feature table."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the response and trend operators return.
+"""DuckDB statements stating what the response and trend operators return.
 
 Each constant is a query over the landing tables registered as views under
 their own names (``fetch_log``, ``stations``, ...).  The test suite runs them

@@ -96,7 +96,7 @@ def _row_key(row):
 
 
 def assert_same_bag(df, sql: str, data_dir: str, places: int = 6):
-    """The Spark result equals the DuckDB reference as a bag of rows.
+    """The Spark result equals the DuckDB statement as a bag of rows.
 
     Doubles agree to 6 decimal places, or to 9 significant digits for large
     magnitudes where the summation order of the two engines shows.

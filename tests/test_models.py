@@ -108,7 +108,7 @@ def test_metrics_on_constant_label(spark):
 
 @pytest.mark.parametrize("name", ["feature_target_split", "impute_mean", "fill_unknown", "label_encode",
                                   "model_matrix", "recombine_splits", "regression_metrics"])
-def test_preparation_matches_reference_sql(spark, small_dir, name):
+def test_preparation_matches_duckdb_statement(spark, small_dir, name):
     from conftest import assert_same_bag
 
     from smogline.operators import prepare_sql

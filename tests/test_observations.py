@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from conftest import assert_same_bag
 
-from smogline.operators import reference_sql as R
+from smogline.operators import responses_sql as R
 from smogline.operators import responses
 from smogline.plans import observations as P
 
@@ -42,7 +42,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, small_dir, name, sql):
+def test_matches_duckdb_statement(spark, small_dir, name, sql):
     assert_same_bag(getattr(P, name)(spark, small_dir), sql, small_dir)
 
 

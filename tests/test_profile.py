@@ -17,7 +17,7 @@ CASES = ["select_by_type", "column_profile", "describe_numeric", "histogram", "k
 
 
 @pytest.mark.parametrize("name", CASES)
-def test_matches_reference_sql(spark, small_dir, name):
+def test_matches_duckdb_statement(spark, small_dir, name):
     assert_same_bag(getattr(P, name)(spark, small_dir), getattr(S, name.upper() + "_SQL"), small_dir)
 
 

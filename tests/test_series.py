@@ -11,7 +11,7 @@ from smogline.plans import features as P
 from smogline.plans.observations import observations
 
 
-def test_feature_table_matches_reference_sql(spark, small_dir):
+def test_feature_table_matches_duckdb_statement(spark, small_dir):
     assert_same_bag(P.feature_rows(spark, small_dir), S.FEATURE_TABLE_SQL, small_dir)
 
 

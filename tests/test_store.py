@@ -84,10 +84,10 @@ def test_backfill_writes_observations(spark, small_dir):
     assert _bag(out) == _bag(obs)
 
 
-def test_store_queries_match_reference_sql(spark, small_dir):
+def test_store_queries_match_duckdb_statements(spark, small_dir):
     from conftest import assert_same_bag
 
-    from smogline.operators import reference_sql as R
+    from smogline.operators import responses_sql as R
 
     assert_same_bag(P.store_dedup(spark, small_dir), R.STORE_DEDUP_SQL, small_dir)
     assert_same_bag(P.union_by_name(spark, small_dir), R.UNION_BY_NAME_SQL, small_dir)
