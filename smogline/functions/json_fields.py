@@ -55,25 +55,29 @@ FORECAST_BODY_SCHEMA = (
 GEOCODE_BODY_SCHEMA = "array<struct<name: string, lat: double, lon: double, country: string>>"
 
 
+# The strings "NaN" and "Infinity" are not numbers.
+STRICT_NUMBERS = {"allowNonNumericNumbers": "false"}
+
+
 def parse_aqi_body(body: str | Column = "aqi_body") -> Column:
-    return F.from_json(F.col(body) if isinstance(body, str) else body, AQI_BODY_SCHEMA)
+    return F.from_json(F.col(body) if isinstance(body, str) else body, AQI_BODY_SCHEMA, STRICT_NUMBERS)
 
 
 def parse_weather_body(body: str | Column = "weather_body") -> Column:
-    return F.from_json(F.col(body) if isinstance(body, str) else body, WEATHER_BODY_SCHEMA)
+    return F.from_json(F.col(body) if isinstance(body, str) else body, WEATHER_BODY_SCHEMA, STRICT_NUMBERS)
 
 
 def parse_forecast_body(body: str | Column = "body") -> Column:
-    return F.from_json(F.col(body) if isinstance(body, str) else body, FORECAST_BODY_SCHEMA)
+    return F.from_json(F.col(body) if isinstance(body, str) else body, FORECAST_BODY_SCHEMA, STRICT_NUMBERS)
 
 
 def parse_geocode_body(body: str | Column = "body") -> Column:
-    return F.from_json(F.col(body) if isinstance(body, str) else body, GEOCODE_BODY_SCHEMA)
+    return F.from_json(F.col(body) if isinstance(body, str) else body, GEOCODE_BODY_SCHEMA, STRICT_NUMBERS)
 
 
 def whole_number(value: Column, to: str = "int") -> Column:
-    """A parsed JSON number as an integer when it is whole (3.0 is 3), else null."""
-    return F.when(value == F.floor(value), value.cast(to))
+    """A parsed JSON number as an integer when it is whole (3.0 is 3) and in range, else null."""
+    return F.when(value == F.floor(value), value.try_cast(to))
 
 
 def is_json_object(body: Column) -> Column:

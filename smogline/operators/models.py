@@ -162,11 +162,45 @@ def feature_importances(model: PipelineModel) -> list[tuple[str, float]]:
     return list(zip(names, values))
 
 
-def ridge_coefficients(model: PipelineModel) -> list[tuple[str, float]]:
-    """(feature, coefficient) of a fitted ridge model plus ('intercept', b)."""
-    lr = model.stages[-1]
-    names = model.stages[0].getInputCols()
-    return list(zip(names, lr.coefficients.toArray().tolist())) + [("intercept", float(lr.intercept))]
+def _triangles(columns: list[str]):
+    import numpy as np
+    import pandas as pd
+
+    def fn(batches):
+        top = np.zeros((0, len(columns)))
+        for pdf in batches:
+            rows = pdf[columns].to_numpy(dtype="float64")
+            top = np.linalg.qr(np.vstack([top, rows]), mode="r")
+        yield pd.DataFrame(top, columns=columns)
+
+    return fn
+
+
+def fit_ridge(prepared: DataFrame, alpha: float) -> list[tuple[str, float]]:
+    """The exact minimum of RSS + alpha * |w|^2 with a free intercept, as (feature, coefficient) and ('intercept', b).
+
+    Some features are multiples of others, so the squared matrix would lose
+    the penalty.  Each partition is reduced to a triangular factor of at most
+    56 rows instead; the factors are merged in stages and solved with the
+    penalty as extra rows.
+    """
+    import numpy as np
+
+    names = list(MODEL_FEATURES)
+    columns = [*names, "_one", "_label"]
+    rows = training_rows(prepared).select(
+        *[F.col(c).cast("double").alias(c) for c in names], F.lit(1.0).alias("_one"), F.col(LABEL).cast("double").alias("_label")
+    )
+    factors = rows.mapInPandas(_triangles(columns), rows.schema)
+    merged = factors.repartition(16).mapInPandas(_triangles(columns), rows.schema)
+    top = np.array([tuple(r) for r in merged.collect()], dtype="float64").reshape(-1, len(columns))
+    if not len(top):
+        return []
+    penalty = np.hstack([np.sqrt(alpha) * np.eye(len(names)), np.zeros((len(names), 1))])
+    a = np.vstack([top[:, :-1], penalty])
+    y = np.concatenate([top[:, -1], np.zeros(len(names))])
+    solution = np.linalg.lstsq(a, y, rcond=None)[0]
+    return list(zip([*names, "intercept"], solution.tolist()))
 
 
 def linear_score(coefficients: list[tuple[str, float]]) -> Column:

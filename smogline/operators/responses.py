@@ -120,7 +120,7 @@ def _observation_values(a: Column, w: Column) -> dict[str, Column]:
     first = F.get(a["list"], 0)
     day = F.get(w["forecast"]["forecastday"], 0)["day"]
     values = {
-        "timestamp": first["dt"].cast("bigint"),
+        "timestamp": first["dt"].try_cast("bigint"),
         "aqi": jf.whole_number(first["main"]["aqi"]),
     }
     for p in jf.POLLUTANTS:
@@ -302,7 +302,7 @@ def air_quality_readings(log: DataFrame) -> DataFrame:
     first = F.get(F.col("a")["list"], 0)
     rows = parsed.select(
         *COPY_ORDER, "request_id",
-        first["dt"].cast("bigint").alias("timestamp"),
+        first["dt"].try_cast("bigint").alias("timestamp"),
         jf.whole_number(first["main"]["aqi"]).alias("aqi"),
         first["components"]["pm2_5"].alias("pm2_5"),
         F.coalesce(F.size(F.col("a")["list"]) > 0, F.lit(False)).alias("_present"),
@@ -346,7 +346,7 @@ def explode_hourly_forecast(forecast_log: DataFrame) -> DataFrame:
     return hours.select(
         "station_id", "request_id",
         F.col("day_index").cast("int"), F.col("hour_index").cast("int"),
-        F.col("h")["time_epoch"].cast("bigint").alias("timestamp"),
+        F.col("h")["time_epoch"].try_cast("bigint").alias("timestamp"),
         *[F.col("h")[src].alias(name) for src, name in jf.HOUR_WEATHER_FIELDS],
     )
 

@@ -118,20 +118,19 @@ def boosted_trees_leaf_limited(spark: SparkSession, data_dir: str) -> DataFrame:
 def _ridge_fit(spark: SparkSession, data_dir: str):
     mm = training_matrix(spark, data_dir)
     candidate = models.candidate_named(tables.model_specs(spark, data_dir), RIDGE)
-    _, model = models.fit_candidate(candidate, mm)
-    return mm, model
+    return mm, models.fit_ridge(mm, float(candidate.params.get("alpha", 1.0)))
 
 
 def ridge_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ridge coefficients on all rows with an AQI, plus the intercept."""
-    _, model = _ridge_fit(spark, data_dir)
-    return spark.createDataFrame(models.ridge_coefficients(model), "feature string, coefficient double")
+    _, coefficients = _ridge_fit(spark, data_dir)
+    return spark.createDataFrame(coefficients, "feature string, coefficient double")
 
 
 def predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """predicted_aqi of the ridge fit for every model-matrix row, features matched by name."""
-    mm, model = _ridge_fit(spark, data_dir)
-    score = models.linear_score(models.ridge_coefficients(model))
+    mm, coefficients = _ridge_fit(spark, data_dir)
+    score = models.linear_score(coefficients)
     return mm.select(*KEYS, score.alias("predicted_aqi"))
 
 
@@ -238,8 +237,15 @@ def session_registry(spark: SparkSession, data_dir: str) -> str:
     return posixpath.join(checkpoint_root(spark), "smogline-registry", key)
 
 
-def ensure_selected(spark: SparkSession, data_dir: str) -> tuple[str, str]:
-    """The registry of this data folder with a stored winner, running the selection if needed."""
+def ensure_selected(spark: SparkSession, data_dir: str, registry_path: str | None = None) -> tuple[str, str]:
+    """The registry to use and its winner.
+
+    A given ``registry_path`` must hold a winner already, else this is an
+    error that names the path.  Without one, the session's own registry is
+    used and filled by a selection if it is empty.
+    """
+    if registry_path:
+        return registry_path, registry.recorded_winner(spark, registry_path)
     path = session_registry(spark, data_dir)
     try:
         return path, registry.recorded_winner(spark, path)
@@ -248,9 +254,12 @@ def ensure_selected(spark: SparkSession, data_dir: str) -> tuple[str, str]:
         return path, registry.recorded_winner(spark, path)
 
 
-def model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole training job; returns the leaderboard, with the winner stored in a fresh registry."""
-    return select_models(spark, data_dir, work_area(spark, "registry"))
+def model_selection(spark: SparkSession, data_dir: str, registry_path: str | None = None) -> DataFrame:
+    """The whole training job; returns the leaderboard and stores the winner where the forecast jobs look for it.
+
+    Give ``registry_path`` to keep the model beyond this session.
+    """
+    return select_models(spark, data_dir, registry_path or session_registry(spark, data_dir))
 
 
 def best_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -286,20 +295,23 @@ def save_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return reloaded.score(features, keep=[LABEL])
 
 
-def load_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_model(spark: SparkSession, data_dir: str, registry_path: str | None = None) -> DataFrame:
     """Load the stored winner by its recorded name and score every model-matrix row."""
-    path, winner = ensure_selected(spark, data_dir)
+    path, winner = ensure_selected(spark, data_dir, registry_path)
     stored = registry.load_model(spark, path, winner)
     return stored.score(feature_rows(spark, data_dir), keep=[LABEL])
 
 
-def retrain_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scheduled retraining: refit the stored model's settings on the whole store and overwrite it."""
-    path, winner = ensure_selected(spark, data_dir)
+def retrain_model(spark: SparkSession, data_dir: str, registry_path: str | None = None) -> DataFrame:
+    """Scheduled retraining: refit the stored model's settings on the whole store and overwrite it.
+
+    Means and codes come from all rows; rows without an AQI are left out of the fit and the result only.
+    """
+    path, winner = ensure_selected(spark, data_dir, registry_path)
     stored = registry.load_model(spark, path, winner)
     features = _written(spark, feature_rows(spark, data_dir), "feature_table")
-    features = features.where(F.col(LABEL).isNotNull())
     refit, prepared = store_refit(spark, data_dir, path, stored.candidate.name, features)
+    prepared = prepared.where(F.col(LABEL).isNotNull())
     if refit.network is not None:
         return models.score_network(prepared, refit.network, keep=[LABEL])
     return models.predict(refit.model, prepared, keep=[LABEL])

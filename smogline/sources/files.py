@@ -20,20 +20,16 @@ ENVELOPE_SCHEMA = (
 
 
 def envelope_text(df: DataFrame) -> DataFrame:
-    """One JSON envelope per row: keys and the raw bodies embedded as JSON values.
+    """One JSON envelope per row and line: keys and the parsed bodies, written anew.
 
-    Bodies must already be known to be JSON objects (unparseable ones are
-    quarantined before landing).
+    Writing parsed values keeps an envelope on one line whatever line breaks or
+    trailing text its bodies have.
     """
-    text = F.concat(
-        F.lit('{"request_id":'), F.col("request_id").cast("string"),
-        F.lit(',"station_id":'), F.col("station_id").cast("string"),
-        F.lit(',"slot_start":'), F.col("slot_start").cast("string"),
-        F.lit(',"aqi":'), F.col("aqi_body"),
-        F.lit(',"weather":'), F.col("weather_body"),
-        F.lit("}"),
+    envelope = F.struct(
+        "request_id", "station_id", "slot_start",
+        jf.parse_aqi_body("aqi_body").alias("aqi"), jf.parse_weather_body("weather_body").alias("weather"),
     )
-    return df.select(text.alias("value"))
+    return df.select(F.to_json(envelope).alias("value"))
 
 
 def json_sink(envelopes: DataFrame, path: str) -> None:
@@ -43,7 +39,7 @@ def json_sink(envelopes: DataFrame, path: str) -> None:
 
 def json_scan(spark: SparkSession, path: str, schema: str = ENVELOPE_SCHEMA) -> DataFrame:
     """Read landed envelopes with a declared schema; one object per line or a top-level array."""
-    return spark.read.schema(schema).json(path)
+    return spark.read.schema(schema).options(**jf.STRICT_NUMBERS).json(path)
 
 
 def csv_sink(df: DataFrame, path: str) -> None:

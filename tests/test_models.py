@@ -54,9 +54,7 @@ def test_ridge_matches_closed_form(spark):
     pdf["aqi"] = y.astype(int)
     pdf["station_id"], pdf["request_id"] = 1, range(n)
     df = spark.createDataFrame(pdf)
-    cand = models.Candidate(2, "ridge_regression", "linear", 2, {"alpha": 1.0, "fit_intercept": True})
-    _, model = models.fit_candidate(cand, df)
-    got = dict(models.ridge_coefficients(model))
+    got = dict(models.fit_ridge(df, 1.0))
     xc = x - x.mean(axis=0)
     yc = y - y.mean()
     w = np.linalg.solve(xc.T @ xc + np.eye(x.shape[1]), xc.T @ yc)
@@ -66,6 +64,28 @@ def test_ridge_matches_closed_form(spark):
     assert got["intercept"] == pytest.approx(b, abs=1e-6)
 
 
+def test_ridge_is_the_minimum_on_features_that_repeat_each_other(spark, small_dir):
+    mm = prepare.model_matrix(features.feature_rows(spark, small_dir)).where("aqi IS NOT NULL").cache()
+    got = dict(models.fit_ridge(mm, 1.0))
+    pdf = mm.toPandas()
+    names = list(prepare.MODEL_FEATURES)
+    x = pdf[names].to_numpy(dtype=float)
+    a = np.vstack([np.hstack([x, np.ones((len(x), 1))]), np.hstack([np.eye(len(names)), np.zeros((len(names), 1))])])
+    y = np.concatenate([pdf["aqi"].to_numpy(dtype=float), np.zeros(len(names))])
+    want = np.linalg.lstsq(a, y, rcond=None)[0]
+    assert [got[n] for n in [*names, "intercept"]] == pytest.approx(want.tolist(), abs=1e-6)
+    for pollutant in ("pm2_5", "pm10"):
+        assert got[f"cumulative_{pollutant}"] == pytest.approx(24 * got[f"{pollutant}_rolling_avg"], abs=1e-9)
+
+
+def test_given_registry_must_hold_a_model(spark, small_dir, tmp_path):
+    from smogline.operators.registry import ModelNotFound
+    from smogline.plans import forecasting
+
+    with pytest.raises(ModelNotFound, match="no-models"):
+        forecasting.aqi_forecast(spark, small_dir, str(tmp_path / "no-models"))
+
+
 def test_network_matches_numpy(spark, small_dir):
     net = models.read_network(tables.network_weights(spark, small_dir))
     mats = models.network_matrices(net)
