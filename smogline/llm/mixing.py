@@ -212,11 +212,14 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     return out.select(*[new.get(c, F.col(f"doc.`{c}`")).alias(c) for c in docs.columns])
 
 
+def words_taken(placed: DataFrame, pieces: DataFrame) -> DataFrame:
+    """``placed`` with ``taken``, the words the mix takes of each document; a blank text shares its place and takes none."""
+    words = pieces.groupBy("source_no", "start").agg(F.sum("n_words").alias("words"))
+    taken = F.when(F.col("size") > 0, F.coalesce("words", F.lit(0))).otherwise(0).cast("long")
+    return placed.join(words, ["source_no", "start"], "left").withColumn("taken", taken).drop("words")
+
+
 def source_mix(spark, data_dir: str) -> DataFrame:
     """What a 3:1:2 mix of the document sources takes from every document."""
     placed, pieces = mix_sources(read_table(spark, data_dir, "documents"))
-    taken = pieces.groupBy("source_no", "start").agg(F.sum("n_words").alias("words"))
-    return placed.join(taken.withColumn("some", F.lit(True)), ["source_no", "start"], "left").select(
-        "doc_id", "size", "source_size", "target",
-        F.when((F.col("size") > 0) & F.col("some"), F.col("words")).otherwise(0).cast("long").alias("taken"),
-    )
+    return words_taken(placed, pieces).select("doc_id", "size", "source_size", "target", "taken")
