@@ -143,14 +143,18 @@ def score_texts(features: np.ndarray, firsts: np.ndarray, weights: np.ndarray) -
 def fit_scorer(features: list[np.ndarray], target: np.ndarray, rounds: int = 80) -> np.ndarray:
     """Weights of a logistic scorer on mean word features, the bias last; ``target`` holds probabilities."""
     parts = []
-    for kind, scale in enumerate(SCALE):
-        rows = np.repeat(np.arange(len(features)), [len(f) for f in features])
-        key, count = np.unique(rows * BUCKETS + np.concatenate([f[:, kind] for f in features]), return_counts=True)
-        parts.append((key // BUCKETS, key % BUCKETS, scale * count))
+    for at in range(0, len(features), 250):
+        some = features[at : at + 250]
+        length = np.array([len(f) for f in some])
+        owner = np.repeat(np.arange(len(some)), length)
+        for kind, scale in enumerate(SCALE):
+            key, count = np.unique(owner * BUCKETS + np.concatenate([f[:, kind] for f in some]), return_counts=True)
+            value = scale * count / np.maximum(length, 1)[key // BUCKETS]
+            parts.append(((key // BUCKETS + at).astype(np.int32), (key % BUCKETS).astype(np.int32), value.astype(np.float32)))
     rows, columns, value = (np.concatenate(x) for x in zip(*parts))
+    del parts
     common = (np.bincount(columns, minlength=BUCKETS) >= MIN_TEXTS)[columns]
     rows, columns, value = rows[common], columns[common], value[common]
-    value = (value / np.array([max(1, len(f)) for f in features])[rows]).astype(np.float32)
     w, b, move, move_b = np.zeros(BUCKETS), -1.0, np.zeros(BUCKETS), 0.0
     weight = np.where(target > 0.5, 0.5 / max(1, (target > 0.5).sum()), 0.5 / max(1, (target <= 0.5).sum()))
     for _ in range(rounds):
