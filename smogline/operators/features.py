@@ -62,12 +62,13 @@ def derive_features(
     order: Sequence[str] = ("timestamp", "request_id"),
     split_long_series: bool = True,
     rows_per_bucket: int = series.DEFAULT_ROWS_PER_BUCKET,
+    time_col: str = "timestamp",
 ) -> DataFrame:
     """Observation rows plus the 37 derived columns; rolling columns need n non-null values."""
     base_cols = observations.columns
     windowed = series.apply_series_windows(
         observations, _window_columns(n), n, keys=keys, order=order,
-        split_long_series=split_long_series, rows_per_bucket=rows_per_bucket,
+        split_long_series=split_long_series, rows_per_bucket=rows_per_bucket, time_col=time_col,
     )
     local = {
         "season": cal.season("month"),

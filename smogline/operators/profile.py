@@ -163,37 +163,37 @@ _PAIR_SCHEMA = "a int, b int, n double, ma double, mb double, m2a double, m2b do
 def _pair_moments(columns: list[str]):
     """Per partition: pairwise-complete count, means, second moments and co-moment of every column pair.
 
-    Values are shifted by a value of their own column first, so the sums
-    stay small and the moments keep their precision.
+    Values are shifted by the first value of their own column, so the sums
+    stay small and the moments keep their precision.  Sums are added up batch
+    by batch; no more than one batch of rows is held.
     """
     k = len(columns)
 
     def fn(batches):
-        frames = [pdf[columns] for pdf in batches]
-        if not frames:
+        n, s, ss, sab = np.zeros((4, k, k))
+        mins, maxs = np.full((k, k), np.inf), np.full((k, k), -np.inf)
+        shift, seen = np.zeros(k), np.zeros(k, dtype=bool)
+        for pdf in batches:
+            x = pdf[columns].to_numpy(dtype="float64", na_value=np.nan)
+            m = ~np.isnan(x)
+            for j in np.flatnonzero(m.any(axis=0) & ~seen):
+                shift[j], seen[j] = x[m[:, j], j][0], True
+            xs = np.where(m, x - shift, 0.0)
+            mf = m.astype("float64")
+            n += mf.T @ mf
+            s += xs.T @ mf                  # sum of a over rows where b is present
+            ss += (xs * xs).T @ mf          # sum of a^2 over rows where b is present
+            sab += xs.T @ xs
+            big, small = np.where(m, x, np.inf), np.where(m, x, -np.inf)
+            for j in np.flatnonzero(m.any(axis=0)):
+                mins[:, j] = np.minimum(mins[:, j], big[m[:, j]].min(axis=0))
+                maxs[:, j] = np.maximum(maxs[:, j], small[m[:, j]].max(axis=0))
+        if not n.any():
             return
-        x = pd.concat(frames, ignore_index=True).to_numpy(dtype="float64", na_value=np.nan)
-        m = ~np.isnan(x)
-        shift = np.array([x[m[:, j], j][0] if m[:, j].any() else 0.0 for j in range(k)])
-        xs = np.where(m, x - shift, 0.0)
-        mf = m.astype("float64")
-        n = mf.T @ mf
-        s = xs.T @ mf                  # sum of a over rows where b is present
-        ss = (xs * xs).T @ mf          # sum of a^2 over rows where b is present
-        sab = xs.T @ xs
         with np.errstate(invalid="ignore", divide="ignore"):
             mean_a = np.where(n > 0, s / n, 0.0)
             m2 = np.where(n > 0, ss - s * mean_a, 0.0)
             c = np.where(n > 0, sab - s * mean_a.T, 0.0)
-        big = np.where(m, x, np.inf)
-        small = np.where(m, x, -np.inf)
-        mins = np.full((k, k), np.inf)
-        maxs = np.full((k, k), -np.inf)
-        for j in range(k):
-            rows = m[:, j]
-            if rows.any():
-                mins[:, j] = big[rows].min(axis=0)
-                maxs[:, j] = small[rows].max(axis=0)
         ma = mean_a + shift[:, None]
         a_idx, b_idx = np.meshgrid(np.arange(k), np.arange(k), indexing="ij")
         yield pd.DataFrame({

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from smogline.functions import calendar as cal
 from smogline.functions import json_fields as jf
 from smogline.operators.responses import COPY_ORDER, kept, one_copy_per_request
 
@@ -58,11 +59,53 @@ def listed_readings(log: DataFrame) -> DataFrame:
     items = responses.select("station_id", "request_id", F.posexplode("list").alias("pos", "r"))
     return items.select(
         "station_id", "request_id", F.col("pos").cast("int").alias("pos"),
-        F.col("r")["dt"].cast("bigint").alias("dt"),
+        F.col("r")["dt"].try_cast("bigint").alias("dt"),
         jf.whole_number(F.col("r")["main"]["aqi"]).alias("aqi"),
     )
 
 
+def hour_slot(time: str | Column, start: int = SPINE_START, end: int = SPINE_END) -> Column:
+    """Start of the one hourly slot with slot_start <= time < slot_start + 3600, or null outside start .. end."""
+    t = F.col(time) if isinstance(time, str) else time
+    inside = t.between(start, end + SLOT_SECONDS - 1)
+    return F.when(inside, t - F.pmod(t - F.lit(start), F.lit(SLOT_SECONDS))).cast("bigint")
+
+
+def observation_grid(
+    log: DataFrame, stations: DataFrame, start: int = SPINE_START, end: int = SPINE_END
+) -> DataFrame:
+    """Every hourly slot with all measures of its earliest reading; a gap has nulls and has_reading false.
+
+    A reading serves only the slot that holds its time.  Ties go to the
+    smaller request_id, the earlier list position, then the earlier landing.
+    """
+    day = F.get(jf.parse_weather_body("weather_body")["forecast"]["forecastday"], 0)["day"]
+    items = log.where(kept(log)).select(
+        "station_id", "request_id", "landed_at", day.alias("w"),
+        F.posexplode(jf.parse_aqi_body("aqi_body")["list"]).alias("pos", "r"),
+    )
+    dt = F.col("r")["dt"].try_cast("bigint")
+    measures = {
+        "aqi": jf.whole_number(F.col("r")["main"]["aqi"]),
+        **{p: F.col("r")["components"][p] for p in jf.POLLUTANTS},
+        **{name: F.col("w")[src] for src, name in jf.DAY_WEATHER_FIELDS},
+    }
+    reading = F.struct(
+        dt.alias("dt"), "request_id", "pos", "landed_at", *[c.alias(name) for name, c in measures.items()]
+    )
+    firsts = (
+        items.select("station_id", hour_slot(dt, start, end).alias("slot_start"), reading.alias("m"))
+        .where(F.col("slot_start").isNotNull())
+        .groupBy("station_id", "slot_start").agg(F.min("m").alias("m"))
+    )
+    parts = cal.calendar_columns("slot_start")
+    return time_spine(stations, start, end).join(firsts, ["station_id", "slot_start"], "left").select(
+        "station_id", "slot_start", F.col("m").isNotNull().alias("has_reading"), F.col("m")["request_id"].alias("request_id"),
+        *[parts[k].alias(k) for k in ("year", "month", "day", "hour", "weekday")],
+        *[F.col("m")[name].alias(name) for name in measures],
+    )
+
+
 def _slot_indices(dt: Column, start: int, end: int, step: int) -> Column:
     """Indices j of the spine slots [start + j*step, start + j*step + 3600] that contain dt."""
     last_index = (end - start) // step
