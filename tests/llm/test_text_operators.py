@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -108,6 +109,33 @@ def test_repeated_lines_go_and_others_stay(spark):
     assert got[3].text is None and got[3].n_lines == 0 and got[4].text == "" and got[6].text == "a"
 
 
+def test_repeated_lines_equal_brute_force(spark, mid_dir):
+    """All similar pairs, found through the rarest shingles of each line, leave as many lines as the operator."""
+    docs = spark.read.parquet(f"{mid_dir}/documents.parquet")
+    lines = [line for (t,) in docs.select("text").collect() if t for line in t.split("\n") if line.strip(" ")]
+    sets = [{t[i : i + 5] for i in range(max(1, len(t) - 4))} for t in dict.fromkeys(lines)]
+    count = Counter(g for x in sets for g in x)
+    root, posts = list(range(len(sets))), defaultdict(list)
+
+    def find(i):
+        while root[i] != i:
+            i = root[i]
+        return i
+
+    for i in sorted(root, key=lambda i: len(sets[i])):
+        x = sets[i]
+        rare = sorted(x, key=lambda g: (count[g], g))[: len(x) - (-(-8 * len(x) // 10)) + 1]
+        for k in {k for g in rare for k in posts[g] if 10 * len(sets[k]) >= 8 * len(x)}:
+            both = len(x & sets[k])
+            if 10 * both >= 8 * (len(x) + len(sets[k]) - both):
+                root[find(i)] = find(k)
+        for g in rare:
+            posts[g].append(i)
+    repeated = len(lines) - len({find(i) for i in range(len(sets))})
+    assert repeated > len(lines) - len(sets)
+    assert line_dedup.repeated_lines(docs).count() == repeated
+
+
 def test_conversations_read_back_exactly(spark):
     hostile = "\\<turn user></turn>\n\\"
     turns = [(1, 0, "user", "hi"), (1, 1, "assistant", hostile), (2, 0, "user", "hi"), (2, 1, "assistant", None), (3, 0, None, hostile)]
