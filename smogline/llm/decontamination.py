@@ -5,7 +5,9 @@ were changed still has the same template.  Windows of ``WINDOW`` template
 words are looked up in a hash table of the benchmark's windows.  Where a text
 and an item share windows along one diagonal, the values in their slots must
 map onto each other one to one: "3 apples, 3 pears" matches "5 apples, 5
-pears" but not "5 apples, 7 pears".
+pears" but not "5 apples, 7 pears".  Where they do not, each passage of
+overlapping windows is judged alone, and windows that agree word for word
+always count.
 """
 
 from __future__ import annotations
@@ -119,21 +121,35 @@ class BenchmarkIndex:
                     found.setdefault((t, place - w, length), []).append((w, place))
         best = {}
         for (t, shift, length), hits in found.items():
-            by_item: dict[int, set[int]] = {}
+            by_item: dict[int, list[int]] = {}
             for w, place in hits:
-                item = int(np.searchsorted(self.words.firsts, place, "right")) - 1
-                by_item.setdefault(item, set()).update(range(w, w + length))
-            for item, covered in by_item.items():
-                where = np.array(sorted(covered))
-                same = self._consistent(docs, where, where + shift)
-                if same is None:
+                by_item.setdefault(int(np.searchsorted(self.words.firsts, place, "right")) - 1, []).append(w)
+            for item, starts in by_item.items():
+                match = self._longest_match(docs, np.unique(starts), shift, length)
+                if match is None:
                     continue
+                where, same = match
                 n = int(self.words.firsts[item + 1] - self.words.firsts[item])
                 row = (t, self.items[item], len(where), n, int(where[0] - docs.firsts[t]), same)
                 if (t, item) not in best or best[t, item][2] < len(where):
                     best[t, item] = row
         return list(best.values())
 
+    def _longest_match(self, docs: Templates, starts: np.ndarray, shift: int, length: int) -> tuple[np.ndarray, bool] | None:
+        """Words matched by windows of one diagonal, and whether their values are the same; None if nothing matches."""
+        words = np.unique(starts[:, None] + np.arange(length))
+        same = self._consistent(docs, words, words + shift)
+        if same is not None:
+            return words, same
+        passages = np.split(words, np.flatnonzero(np.diff(words) > 1) + 1)
+        judged = [(p, self._consistent(docs, p, p + shift)) for p in passages]
+        found = [(p, same) for p, same in judged if same is not None]
+        window = starts[:, None] + np.arange(length)
+        verbatim = window[(docs.plain[window] == self.words.plain[window + shift]).all(axis=1)]
+        if len(verbatim):
+            found.append((np.unique(verbatim), True))
+        return max(found, key=lambda m: len(m[0]), default=None)
+
     def _consistent(self, docs: Templates, mine: np.ndarray, theirs: np.ndarray) -> bool | None:
         """Whether all slot values are the same; None if they do not map one to one."""
         slot = self.words.slot[theirs]

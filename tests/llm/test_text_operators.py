@@ -7,6 +7,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -165,6 +166,15 @@ def test_template_windows_need_consistent_values():
     assert {(r[0], r[5]) for r in index.leaks(pa.array(texts))} == {(0, True), (1, False)}
 
 
+def test_verbatim_windows_count_beside_a_changed_value():
+    """Made up: a long passage that says 12 twice, copied with one of them changed."""
+    words = _text(random.Random(8), 59).split()
+    words[10] = words[40] = "12"
+    copied = [*words[:40], "13", *words[41:]]
+    index = decontamination.BenchmarkIndex([(7, " ".join(words))])
+    assert index.leaks(pa.array([" ".join(copied)])) == [(0, 7, 58, 59, 0, True)]
+
+
 def test_page_text_without_template(spark):
     page = "<nav>Menu</nav><div>Site of birds</div><p>{}</p><p>A &amp;  b</p><div class='comments'>me too</div>"
     html = [(1, "http://x.org/a/1", page.format("Owls")), (2, "http://x.org/a/2", page.format("Larks").replace("A &amp;  b", "C")), (3, None, None)]
