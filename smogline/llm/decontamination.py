@@ -8,6 +8,10 @@ map onto each other one to one: "3 apples, 3 pears" matches "5 apples, 5
 pears" but not "5 apples, 7 pears".  Where they do not, each passage of
 overlapping windows is judged alone, and windows that agree word for word
 always count.
+
+A capital at the start of a sentence may open a name or any other word.  So
+every text has two templates, one that keeps those words and one that takes
+them for names, and windows are looked up by both.
 """
 
 from __future__ import annotations
@@ -52,7 +56,6 @@ class Templates:
             a = a + lead
             b = np.where(b - a > 1, b - trail, b)
         self.plain = word_hashes(data, a, b)
-        self.template = self.plain.copy()
         first = data[a] if n else data[:0]
         number = (first >= 48) & (first <= 57)
         opens = np.ones(n, bool)
@@ -61,19 +64,23 @@ class Templates:
         opens[self.firsts[:-1][np.diff(self.firsts) > 0]] = True
         second = data[np.minimum(a + 1, len(data) - 1)] if n else data[:0]
         capital = ((first >= 65) & (first <= 90)) | ((first == 0xC3) & (second >= 0x80) & (second <= 0x9E))
-        name = capital & ~opens
         unit = np.zeros(n, bool)
         unit[1:] = number[:-1]
         unit[unit] = np.isin(self.plain[unit], _UNIT_HASHES)
-        for chosen, mark in ((number, _NUMBER), (name, _NAME), (unit, _UNIT)):
-            self.template[chosen] = mark
-        self.slot = number | name | unit
-
-    def windows(self, size: int) -> np.ndarray:
+        self.templates, self.slots = [], []
+        for name in (capital & ~opens, capital):
+            template = self.plain.copy()
+            for chosen, mark in ((number, _NUMBER), (name, _NAME), (unit, _UNIT)):
+                template[chosen] = mark
+            self.templates.append(template)
+            self.slots.append(number | name | unit)
+
+    def windows(self, size: int, kind: int) -> np.ndarray:
         """Hash of the window at every word: its template, or its plain words where slots outnumber other words."""
-        slots = np.concatenate(([0], np.cumsum(self.slot)))
-        many = 2 * (slots[size:] - slots[:-size]) > size if len(self.slot) >= size else np.zeros(0, bool)
-        return np.where(many, window_hashes(self.plain, size), window_hashes(self.template, size))
+        slot = self.slots[kind]
+        slots = np.concatenate(([0], np.cumsum(slot)))
+        many = 2 * (slots[size:] - slots[:-size]) > size if len(slot) >= size else np.zeros(0, bool)
+        return np.where(many, window_hashes(self.plain, size), window_hashes(self.templates[kind], size))
 
 
 def _unit_hashes() -> np.ndarray:
@@ -93,24 +100,24 @@ class BenchmarkIndex:
         size = np.diff(self.words.firsts)
         self.tables = {}
         for length in sorted({min(WINDOW, n) for n in size.tolist() if n >= SHORTEST}):
-            hashes = self.words.windows(length)
             whole = [
                 np.arange(a, b - length + 1)
                 for a, b in zip(self.words.firsts[:-1], self.words.firsts[1:]) if min(WINDOW, b - a) == length
             ]
-            at = np.concatenate(whole)
-            order = np.argsort(hashes[at], kind="stable")
-            at = at[order]
-            seen = np.zeros(1 << 22, bool)
-            seen[hashes[at] & np.uint64(len(seen) - 1)] = True
-            self.tables[length] = (hashes[at], at, seen)
+            places = np.concatenate(whole)
+            for kind in range(2):
+                hashes = self.words.windows(length, kind)
+                at = places[np.argsort(hashes[places], kind="stable")]
+                seen = np.zeros(1 << 22, bool)
+                seen[hashes[at] & np.uint64(len(seen) - 1)] = True
+                self.tables[length, kind] = (hashes[at], at, seen)
 
     def leaks(self, texts: pa.Array) -> list[tuple[int, int, int, int, int, bool]]:
         """Matches (text, item id, matched words, item words, first word, same values), one per text and item."""
         docs = Templates(texts)
-        found: dict[tuple[int, int, int], list[tuple[int, int]]] = {}
-        for length, (hashes, at, seen) in self.tables.items():
-            mine = docs.windows(length)
+        found: dict[tuple[int, int, int, int], list[tuple[int, int]]] = {}
+        for (length, kind), (hashes, at, seen) in self.tables.items():
+            mine = docs.windows(length, kind)
             near = np.flatnonzero(seen[mine & np.uint64(len(seen) - 1)])
             low, high = np.searchsorted(hashes, mine[near], "left"), np.searchsorted(hashes, mine[near], "right")
             near, low, high = near[high > low], low[high > low], high[high > low]
@@ -118,14 +125,14 @@ class BenchmarkIndex:
             inside = near + length <= docs.firsts[text + 1]
             for w, t, a, b in zip(near[inside].tolist(), text[inside].tolist(), low[inside].tolist(), high[inside].tolist()):
                 for place in at[a:b].tolist():
-                    found.setdefault((t, place - w, length), []).append((w, place))
+                    found.setdefault((t, place - w, length, kind), []).append((w, place))
         best = {}
-        for (t, shift, length), hits in found.items():
+        for (t, shift, length, kind), hits in found.items():
             by_item: dict[int, list[int]] = {}
             for w, place in hits:
                 by_item.setdefault(int(np.searchsorted(self.words.firsts, place, "right")) - 1, []).append(w)
             for item, starts in by_item.items():
-                match = self._longest_match(docs, np.unique(starts), shift, length)
+                match = self._longest_match(docs, np.unique(starts), shift, length, kind)
                 if match is None:
                     continue
                 where, same = match
@@ -135,14 +142,16 @@ class BenchmarkIndex:
                     best[t, item] = row
         return list(best.values())
 
-    def _longest_match(self, docs: Templates, starts: np.ndarray, shift: int, length: int) -> tuple[np.ndarray, bool] | None:
+    def _longest_match(
+        self, docs: Templates, starts: np.ndarray, shift: int, length: int, kind: int
+    ) -> tuple[np.ndarray, bool] | None:
         """Words matched by windows of one diagonal, and whether their values are the same; None if nothing matches."""
         words = np.unique(starts[:, None] + np.arange(length))
-        same = self._consistent(docs, words, words + shift)
+        same = self._consistent(docs, words, words + shift, kind)
         if same is not None:
             return words, same
         passages = np.split(words, np.flatnonzero(np.diff(words) > 1) + 1)
-        judged = [(p, self._consistent(docs, p, p + shift)) for p in passages]
+        judged = [(p, self._consistent(docs, p, p + shift, kind)) for p in passages]
         found = [(p, same) for p, same in judged if same is not None]
         window = starts[:, None] + np.arange(length)
         verbatim = window[(docs.plain[window] == self.words.plain[window + shift]).all(axis=1)]
@@ -150,9 +159,9 @@ class BenchmarkIndex:
             found.append((np.unique(verbatim), True))
         return max(found, key=lambda m: len(m[0]), default=None)
 
-    def _consistent(self, docs: Templates, mine: np.ndarray, theirs: np.ndarray) -> bool | None:
+    def _consistent(self, docs: Templates, mine: np.ndarray, theirs: np.ndarray, kind: int) -> bool | None:
         """Whether all slot values are the same; None if they do not map one to one."""
-        slot = self.words.slot[theirs]
+        slot = self.words.slots[kind][theirs]
         pairs = set(zip(docs.plain[mine[slot]].tolist(), self.words.plain[theirs[slot]].tolist()))
         if len({a for a, _ in pairs}) < len(pairs) or len({b for _, b in pairs}) < len(pairs):
             return None

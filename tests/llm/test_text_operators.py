@@ -175,6 +175,13 @@ def test_verbatim_windows_count_beside_a_changed_value():
     assert index.leaks(pa.array([" ".join(copied)])) == [(0, 7, 58, 59, 0, True)]
 
 
+def test_names_that_open_sentences_may_change():
+    item = "Tom has 12 apples. Tom gives 5 to Ann. How many apples does Tom have left?"
+    index = decontamination.BenchmarkIndex([(7, item)])
+    texts = [item.replace("Tom", "Eva"), item.replace("Tom", "Eva", 1)]
+    assert {(r[0], r[2], r[5]) for r in index.leaks(pa.array(texts))} == {(0, 16, False), (1, 15, True)}
+
+
 def test_page_text_without_template(spark):
     page = "<nav>Menu</nav><div>Site of birds</div><p>{}</p><p>A &amp;  b</p><div class='comments'>me too</div>"
     html = [(1, "http://x.org/a/1", page.format("Owls")), (2, "http://x.org/a/2", page.format("Larks").replace("A &amp;  b", "C")), (3, None, None)]
