@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import html
 import re
-from difflib import SequenceMatcher
 from urllib.parse import urlsplit
 
 import pyarrow as pa
@@ -39,6 +38,8 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 CELLS = {"td", "th", "br"}
 # A pair of pages with more than this part of their lines in common are copies and show no template.
 COPY = 0.8
+# Bits of the alignment table that are held at a time; larger tables are halved.
+TABLE_BITS = 1 << 28
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|textarea|title)\b(?:\"[^\"]*\"|'[^']*'|[^'\">])*>.*?(?:</\1\s*>|\Z)"
@@ -102,10 +103,54 @@ def page_lines(source: str | None) -> tuple[list[str], list[bool]]:
     return lines, in_article
 
 
+def _alignment_rows(mine: list[str], theirs: list[str]):
+    """After each of my lines, a bit set: a zero at j says that their line j makes the common subsequence longer."""
+    places: dict[str, int] = {}
+    for j, line in enumerate(theirs):
+        places[line] = places.get(line, 0) | 1 << j
+    full = row = (1 << len(theirs)) - 1
+    for line in mine:
+        both = row & places.get(line, 0)
+        row = ((row + both) | (row - both)) & full
+        yield row
+
+
+def _aligned(mine: list[str], theirs: list[str]) -> list[int]:
+    """Places of my lines in a longest common subsequence."""
+    if not mine or not theirs:
+        return []
+    if len(mine) > 1 and len(mine) * len(theirs) > TABLE_BITS:
+        half, n = len(mine) // 2, len(theirs)
+        for head in _alignment_rows(mine[:half], theirs):
+            pass
+        for tail in _alignment_rows(mine[half:][::-1], theirs[::-1]):
+            pass
+        length = best = n - tail.bit_count()
+        cut = 0
+        head, tail = f"{head:0{n}b}"[::-1], f"{tail:0{n}b}"
+        for j in range(n):
+            length += (head[j] == "0") - (tail[j] == "0")
+            if length > best:
+                best, cut = length, j + 1
+        return _aligned(mine[:half], theirs[:cut]) + [half + i for i in _aligned(mine[half:], theirs[cut:])]
+    rows = list(_alignment_rows(mine, theirs))
+    found, i, j = [], len(mine), len(theirs)
+    while i and j:
+        if rows[i - 1] >> (j - 1) & 1:
+            j -= 1
+            continue
+        i -= 1
+        if not i or rows[i - 1] >> (j - 1) & 1:
+            j -= 1
+            found.append(i)
+    return found[::-1]
+
+
 def shared_lines(mine: list[str], theirs: list[str]) -> set[int]:
-    """Places of my lines that the longest common alignment also finds in the other page."""
-    blocks = SequenceMatcher(None, mine, theirs, autojunk=False).get_matching_blocks()
-    shared = {i for b in blocks for i in range(b.a, b.a + b.size)}
+    """Places of my lines that the longest common subsequence also finds in the other page."""
+    common = set(mine) & set(theirs)
+    at = [i for i, line in enumerate(mine) if line in common]
+    shared = {at[i] for i in _aligned([mine[i] for i in at], [line for line in theirs if line in common])}
     return set() if len(shared) > COPY * max(1, min(len(mine), len(theirs))) else shared
 
 

@@ -191,6 +191,11 @@ def test_page_text_without_template(spark):
     assert "Menu" not in got[1] and "me too" not in got[1] and "Owls\nA & b" in got[1]
 
 
+def test_alignment_is_a_longest_common_subsequence():
+    mine, theirs = ["menu", "home", "foot", "new 1", "new 2"], ["new 1", "new 2", "menu", "home", "foot"]
+    assert pages.shared_lines(mine, theirs) == {0, 1, 2}
+
+
 def test_neighbours_recall(spark):
     rng = np.random.default_rng(3)
     x = rng.normal(size=(600, 16))
