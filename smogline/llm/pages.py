@@ -1,12 +1,11 @@
 """Main text of web pages, by comparing pages of one host with their nearest URL.
 
 A page becomes a list of text lines, one per block element, without elements
-that never hold article text.  Pages are sorted by host and path and paired
-with the neighbour whose path shares the longest beginning.  Both line lists
-are aligned by their longest common subsequence: lines that both pages have
-are the site's template and go.  Lines inside an ``article`` or ``main``
-element are the article by its author's word: they stay even if another page
-repeats them, and where a page has such lines, only they are its text.
+that never hold article text.  Pages are sorted by host and path and compared
+with the nearest page on each side that is not a near copy.  Line lists are
+aligned by their longest common subsequence: lines that the other pages have
+too are the site's template and go.  Where a page has lines in an ``article``
+or ``main`` element, only they are its text.
 """
 
 from __future__ import annotations
@@ -36,8 +35,10 @@ BLOCKS = set(
 )
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 CELLS = {"td", "th", "br"}
-# A pair of pages with more than this part of their lines in common are copies and show no template.
-COPY = 0.8
+# Pages that share more than this part of the longer one's lines may be copies, so others are asked first.
+ALIKE = 0.8
+# Pages that share more than this part of the longer one's text are copies and show no template.
+COPY = 0.95
 # Bits of the alignment table that are held at a time; larger tables are halved.
 TABLE_BITS = 1 << 28
 
@@ -150,8 +151,11 @@ def shared_lines(mine: list[str], theirs: list[str]) -> set[int]:
     """Places of my lines that the longest common subsequence also finds in the other page."""
     common = set(mine) & set(theirs)
     at = [i for i, line in enumerate(mine) if line in common]
-    shared = {at[i] for i in _aligned([mine[i] for i in at], [line for line in theirs if line in common])}
-    return set() if len(shared) > COPY * max(1, min(len(mine), len(theirs))) else shared
+    return {at[i] for i in _aligned([mine[i] for i in at], [line for line in theirs if line in common])}
+
+
+def _alike(a: dict, b: dict) -> bool:
+    return len(shared_lines(a["lines"], b["lines"])) > ALIKE * max(len(a["lines"]), len(b["lines"]))
 
 
 def _parse(batches):
@@ -175,43 +179,66 @@ def _parse(batches):
             )
 
 
-def _common_beginning(a: dict | None, b: dict) -> int:
-    if a is None or a["host"] != b["host"] or not b["host"]:
-        return -1
-    n = next((i for i, (x, y) in enumerate(zip(a["path"], b["path"])) if x != y), min(len(a["path"]), len(b["path"])))
-    return n
-
-
-def _main_text(page: dict, before: dict | None, after: dict | None) -> str:
-    nearer = max((_common_beginning(before, page), 1, before), (_common_beginning(after, page), 0, after), key=lambda x: x[:2])
-    shared = shared_lines(page["lines"], nearer[2]["lines"]) if nearer[0] >= 0 else set()
-    marked = any(page["in_article"])
+def _main_text(page: dict, others: list[dict], alike: list[dict]) -> str:
+    """Text of a page beside pages unlike it, or, if those share nothing with it, pages much like it but no copies."""
+    lines = page["lines"]
+    shared = [shared_lines(lines, o["lines"]) for o in others]
+    if not any(shared):
+        size = sum(map(len, lines))
+        for other in alike:
+            same = shared_lines(lines, other["lines"])
+            if sum(len(lines[i]) for i in same) <= COPY * max(size, sum(map(len, other["lines"]))):
+                shared.append(same)
+        shared = [s for s in shared if s] or shared
+    if not shared:
+        marked = any(page["in_article"])
+        return "\n".join(line for line, inside in zip(lines, page["in_article"]) if inside or not marked)
+    some, marked = set.union(*shared), any(page["in_article"])
     return "\n".join(
-        line for i, (line, inside) in enumerate(zip(page["lines"], page["in_article"])) if inside or not (marked or i in shared)
+        line for i, (line, inside) in enumerate(zip(lines, page["in_article"])) if inside or not (marked or i in some)
     )
 
 
 def _difference(batches):
-    """Main texts of pages sorted by host and path, each compared with the page before or after it."""
-    before, page = None, None
-
-    def pages():
-        for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                yield batch.slice(at, 500).to_pylist()
-        yield [None]
-
-    for rows in pages():
-        out = []
-        for after in rows:
-            if page is not None:
-                out.append((page["page_id"], page["url"], _main_text(page, before, after)))
-            before, page = page, after
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([r[0] for r in out], pa.int64()), pa.array([r[1] for r in out], pa.string()), pa.array([r[2] for r in out], pa.string())],
+    """Main texts of pages sorted by host and path.
+
+    Neighbours that are much alike form a run, which is held until the first
+    page after it is known.  Equal lines of a run are held once.
+    """
+    before, run, held = None, [], {}
+
+    def texts(after):
+        others = [o for o in (before, after) if o and run and o["host"] and o["host"] == run[0]["host"]]
+        for i, page in enumerate(run):
+            alike = run[max(0, i - 1) : i] + run[i + 1 : i + 2]
+            yield page["page_id"], page["url"], _main_text(page, others, alike)
+
+    def batch_of(rows):
+        return pa.RecordBatch.from_arrays(
+            [pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.string()), pa.array([r[2] for r in rows], pa.string())],
             ["page_id", "url", "text"],
         )
 
+    out = []
+    for batch in batches:
+        for at in range(0, batch.num_rows, 500):
+            for page in batch.slice(at, 500).to_pylist():
+                if run and not (page["host"] and page["host"] == run[-1]["host"] and _alike(run[-1], page)):
+                    for row in texts(page):
+                        out.append(row)
+                        if len(out) == 500:
+                            yield batch_of(out)
+                            out = []
+                    before, run, held = run[-1], [], {}
+                page["lines"] = [held.setdefault(line, line) for line in page["lines"]]
+                run.append(page)
+    for row in texts(None):
+        out.append(row)
+        if len(out) == 500:
+            yield batch_of(out)
+            out = []
+    yield batch_of(out)
+
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url``, ``text`` and ``n_chars`` (code points) for every row of ``pages``.

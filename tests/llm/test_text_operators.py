@@ -191,9 +191,41 @@ def test_page_text_without_template(spark):
     assert "Menu" not in got[1] and "me too" not in got[1] and "Owls\nA & b" in got[1]
 
 
-def test_alignment_is_a_longest_common_subsequence():
-    mine, theirs = ["menu", "home", "foot", "new 1", "new 2"], ["new 1", "new 2", "menu", "home", "foot"]
-    assert pages.shared_lines(mine, theirs) == {0, 1, 2}
+def _main_texts(spark, htmls):
+    rows = [(i, f"http://x.org/{i}", h) for i, h in enumerate(htmls)]
+    pages_ = spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)
+    return [r.text.split("\n") for r in pages.extract_main_text(pages_).orderBy("page_id").collect()]
+
+
+def _divs(lines):
+    return "".join(f"<div>{line}</div>" for line in lines)
+
+
+def test_alignment_is_a_longest_common_subsequence(monkeypatch):
+    assert pages.shared_lines(["menu", "home", "foot", "new 1", "new 2"], ["new 1", "new 2", "menu", "home", "foot"]) == {0, 1, 2}
+    assert pages.shared_lines(["a", "b", "x", "c", "n", "m"], ["n", "m", "a", "y", "b", "c"]) == {0, 1, 3}
+    rng = random.Random(4)
+    for bits in (1 << 28, 6):
+        monkeypatch.setattr(pages, "TABLE_BITS", bits)
+        for _ in range(200):
+            a, b = ([rng.choice("abcde") for _ in range(rng.randint(0, 12))] for _ in range(2))
+            best = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
+            for i, x in enumerate(a):
+                for j, y in enumerate(b):
+                    best[i + 1][j + 1] = best[i][j] + 1 if x == y else max(best[i][j + 1], best[i + 1][j])
+            found = [a[i] for i in sorted(pages.shared_lines(a, b))]
+            rest = iter(b)
+            assert len(found) == best[-1][-1] and all(x in rest for x in found)
+
+
+def test_stubs_and_short_articles_show_the_template(spark):
+    menu = [f"menu {i}" for i in range(10)]
+    article = [f"sentence {i} of the article" for i in range(20)]
+    assert _main_texts(spark, [_divs(menu + article), _divs([*menu, "stub"])]) == [article, ["stub"]]
+    short = [[f"title {i}", f"text {i}"] for i in range(3)]
+    assert _main_texts(spark, [_divs(menu + own) for own in short]) == short
+    copies = [_divs(menu + article), _divs(menu + article), _divs([*menu, "one", "two", "three"])]
+    assert _main_texts(spark, copies) == [article, article, ["one", "two", "three"]]
 
 
 def test_neighbours_recall(spark):
