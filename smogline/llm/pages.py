@@ -4,8 +4,9 @@ A page becomes a list of text lines, one per block element, without elements
 that never hold article text.  Pages are sorted by host and path and compared
 with the nearest page on each side that is not a near copy.  Line lists are
 aligned by their longest common subsequence: lines that the other pages have
-too are the site's template and go.  Where a page has lines in an ``article``
-or ``main`` element, only they are its text.
+too are the site's template and go.  Where the two sides disagree, a line
+stays if it lies in an ``article`` or ``main`` element.  Only a page without
+any other to compare with is cleaned by those elements alone.
 """
 
 from __future__ import annotations
@@ -193,9 +194,9 @@ def _main_text(page: dict, others: list[dict], alike: list[dict]) -> str:
     if not shared:
         marked = any(page["in_article"])
         return "\n".join(line for line, inside in zip(lines, page["in_article"]) if inside or not marked)
-    some, marked = set.union(*shared), any(page["in_article"])
+    every, some = set.intersection(*shared), set.union(*shared)
     return "\n".join(
-        line for i, (line, inside) in enumerate(zip(lines, page["in_article"])) if inside or not (marked or i in some)
+        line for i, (line, inside) in enumerate(zip(lines, page["in_article"])) if i not in (every if inside else some)
     )
 
 

@@ -228,6 +228,12 @@ def test_stubs_and_short_articles_show_the_template(spark):
     assert _main_texts(spark, copies) == [article, article, ["one", "two", "three"]]
 
 
+def test_article_elements_do_not_overrule_the_comparison(spark):
+    html = "<div>Site</div><div>Main text {0}</div><div>More text {0}</div><article><p>Teaser {0}</p><p>All rights reserved</p></article>"
+    want = [[f"Main text {i}", f"More text {i}", f"Teaser {i}"] for i in range(3)]
+    assert _main_texts(spark, [html.format(i) for i in range(3)]) == want
+
+
 def test_neighbours_recall(spark):
     rng = np.random.default_rng(3)
     x = rng.normal(size=(600, 16))
