@@ -137,6 +137,19 @@ def test_repeated_lines_equal_brute_force(spark, mid_dir):
     assert line_dedup.repeated_lines(docs).count() == repeated
 
 
+@pytest.mark.parametrize("block_lines", [1000, 7])
+def test_copies_that_are_like_the_original_only(spark, block_lines):
+    """Made up: copies with one edit each, similar to the original but hardly to each other, and a chain of copies."""
+    rng = random.Random(3)
+    line = _text(rng, 90)[:400]
+    copies = [line[:at] + _text(rng, 12)[:30] + line[at + 30 :] for at in range(0, 370, 9)]
+    chain = [_text(rng, 90)[:400]]
+    for at in range(0, 360, 30):
+        chain.append(chain[-1][:at] + _text(rng, 12)[:30] + chain[-1][at + 30 :])
+    docs = spark.createDataFrame(list(enumerate([line, *copies, *chain])), "doc_id long, text string")
+    assert line_dedup.repeated_lines(docs, block_lines=block_lines).count() == len(copies) + len(chain) - 1
+
+
 def test_conversations_read_back_exactly(spark):
     hostile = "\\<turn user></turn>\n\\"
     turns = [(1, 0, "user", "hi"), (1, 1, "assistant", hostile), (2, 0, "user", "hi"), (2, 1, "assistant", None), (3, 0, None, hostile)]
