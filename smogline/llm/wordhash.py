@@ -52,9 +52,14 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, dtype=np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end byte of every word, and for each row the index of its first word (n + 1 values)."""
-    solid = ~_IS_SPACE[data]
+def word_spans(
+    data: np.ndarray, offsets: np.ndarray, between: np.ndarray = _IS_SPACE
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end byte of every word, and for each row the index of its first word (n + 1 values).
+
+    ``between`` says of each of the 256 bytes whether it lies between words.
+    """
+    solid = ~between[data]
     first = solid.copy()
     first[1:] &= ~solid[:-1]
     rows = offsets[:-1][offsets[:-1] < offsets[1:]]
