@@ -104,16 +104,17 @@ def test_shards_are_even_and_numbered_without_gaps(docs, rows):
 
 def test_repeated_lines_go_and_others_stay(spark):
     long = "the quick brown fox jumps over the lazy dog while seven wizards quietly brew a potion of jade and quartz"
-    rows = [(1, f"{long}\nfirst"), (2, f"{long}s\n\nsecond"), (3, None), (4, ""), (5, long.upper()), (6, "a\na")]
+    rows = [(1, f"{long}\nfirst"), (2, f"{long}s\n\nsecond"), (3, None), (4, ""), (5, long.upper()), (6, "a\na"), (7, "One.\r\n\r\nTwo.\r\n\r\n\t\nThree.")]
     got = {r.doc_id: r for r in line_dedup.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert got[1].text == f"{long}\nfirst" and got[2].text == "\nsecond" and got[5].text == long.upper()
     assert got[3].text is None and got[3].n_lines == 0 and got[4].text == "" and got[6].text == "a"
+    assert got[7].text == rows[6][1]
 
 
 def test_repeated_lines_equal_brute_force(spark, mid_dir):
     """All similar pairs, found through the rarest shingles of each line, leave as many lines as the operator."""
     docs = spark.read.parquet(f"{mid_dir}/documents.parquet")
-    lines = [line for (t,) in docs.select("text").collect() if t for line in t.split("\n") if line.strip(" ")]
+    lines = [line for (t,) in docs.select("text").collect() if t for line in t.split("\n") if line.strip(" \t\v\f\r")]
     sets = [{t[i : i + 5] for i in range(max(1, len(t) - 4))} for t in dict.fromkeys(lines)]
     count = Counter(g for x in sets for g in x)
     root, posts = list(range(len(sets))), defaultdict(list)
