@@ -11,6 +11,8 @@ that fills it: no block is used a second time before all were used once.
 
 from __future__ import annotations
 
+from math import lgamma, log, log1p
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -60,18 +62,36 @@ def permuted(index: np.ndarray, size: int, seed: int) -> np.ndarray:
     return out.astype(np.int64)
 
 
+def without_replacement(rng: np.random.Generator, have: int, rest: int, n: int, direct: int = 10**9) -> int:
+    """How many of ``n`` things drawn without replacement come from ``have``, the others from ``rest``.
+
+    NumPy draws this directly up to ``direct`` things.  Beyond, a binomial
+    draw from the smaller side is accepted as often as the larger side can
+    make up the difference, which gives the same distribution.
+    """
+    if have + rest < direct or n in (0, have + rest):
+        return int(rng.hypergeometric(have, rest, n)) if 0 < n < have + rest else have if n else 0
+    if have > rest:
+        return n - without_replacement(rng, rest, have, n, direct)
+    share = n / (have + rest)
+
+    def likely(k: int) -> float:
+        return k * log(share) + (rest - k) * log1p(-share) - lgamma(k + 1) - lgamma(rest - k + 1)
+
+    most = likely(int((rest + 1) * share))
+    while True:
+        take = int(rng.binomial(have, share))
+        if 0 <= n - take <= rest and log(1 - rng.random()) <= likely(n - take) - most:
+            return take
+
+
 def _draw(rng: np.random.Generator, counts: np.ndarray, n: int) -> np.ndarray:
     """How many of ``n`` slots, drawn without replacement, fall to each source."""
     out, rest = np.zeros_like(counts), int(counts.sum())
     for i, have in enumerate(counts.tolist()):
         rest -= have
-        if rest + have < 10**9:
-            take = int(rng.hypergeometric(have, rest, n)) if n else 0
-        else:
-            share = have / (rest + have)
-            spread = (n * share * (1 - share) * (1 - n / (rest + have))) ** 0.5
-            take = min(have, n, max(0, n - rest, round(rng.normal(n * share, spread))))
-        out[i], n = take, n - take
+        out[i] = without_replacement(rng, have, rest, n)
+        n -= int(out[i])
     return out
 
 
@@ -150,7 +170,8 @@ def mix_sources(
         F.explode(F.sequence(F.floor(F.col("start") / block_words), F.floor((end - 1) / block_words))).alias("block"),
     )
     first = F.greatest("start", F.col("block") * block_words)
-    pieces = filled.join(parts, ["source_no", "block"]).select(
+    # Spark takes the drawn blocks for a tiny table, since they start from a short range; they grow with the mix.
+    pieces = filled.hint("merge").join(parts, ["source_no", "block"]).select(
         "shard", "source_no", "start", (first - F.col("start")).alias("first_word"),
         (F.least(end, (F.col("block") + 1) * block_words) - first).alias("n_words"),
     )

@@ -90,6 +90,18 @@ def test_mix_comes_near_its_targets(docs, rows):
     assert mixing.mixed_documents(docs).columns == docs.columns
 
 
+def test_large_draws_follow_the_same_distribution():
+    rng = np.random.default_rng(1)
+    for have, rest, n in ((30, 50, 20), (50, 30, 60), (5, 5, 5)):
+        found = [mixing.without_replacement(rng, have, rest, n, direct=1) for _ in range(20_000)]
+        want = rng.hypergeometric(have, rest, n, 20_000)
+        assert abs(np.mean(found) - want.mean()) < 0.05 and abs(np.std(found) - want.std()) < 0.05
+    have, rest, n = 3 * 10**12, 10**12, 2 * 10**12
+    found = np.array([mixing.without_replacement(rng, have, rest, n) for _ in range(300)]) - n * 3 // 4
+    spread = (n * 0.75 * 0.25 * 0.5) ** 0.5
+    assert abs(found.mean()) < 0.3 * spread and 0.8 < found.std() / spread < 1.2
+
+
 def test_excess_of_full_sources_is_shared_again():
     assert mixing.targets([10, 100, 100], [3, 1, 2], 210, 2) == pytest.approx([20, 190 / 3, 380 / 3])
 
