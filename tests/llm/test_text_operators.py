@@ -111,7 +111,17 @@ def test_shards_are_even_and_numbered_without_gaps(docs, rows):
     assert len(got) == len(rows) and set(got.shard) <= set(range(5))
     assert all(sorted(g.slot) == list(range(len(g))) for _, g in got.groupby("shard"))
     texts = got.groupby("text_crc32").agg(shards=("shard", "nunique"), size=("size", "sum"))
-    assert (texts[texts.shards > 1]["size"] > sharding.FINE_TEXT * got["size"].sum() / 5).all()
+    assert (texts[texts.shards > 1]["size"] > got["size"].sum() / 5).all()
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_equal_texts_share_a_shard(spark, data_root, scale):
+    got = sharding.document_shards(spark, f"{data_root}/{scale}").toPandas()
+    shard = got["size"].sum() / sharding.SHARDS
+    texts = got.groupby("text_crc32").agg(shards=("shard", "nunique"), size=("size", "sum"))
+    assert texts[texts["size"] <= shard].shards.max() == 1
+    sizes = got.groupby("shard")["size"].sum()
+    assert len(sizes) == sharding.SHARDS and abs(sizes - shard).max() <= 0.02 * shard
 
 
 def test_repeated_lines_go_and_others_stay(spark):
