@@ -2,17 +2,20 @@
 
 A page becomes a list of text lines, one per block element, without elements
 that never hold article text.  Pages are sorted by host and path and compared
-with the nearest page on each side that is not a near copy.  Line lists are
+with the nearest pages on each side that are no near copies.  Line lists are
 aligned by their longest common subsequence: lines that the other pages have
-too are the site's template and go.  Where the two sides disagree, a line
-stays if it lies in an ``article`` or ``main`` element.  Only a page without
-any other to compare with is cleaned by those elements alone.
+too are the site's template and go.  Where they disagree, a line
+stays if it lies in an ``article`` or ``main`` element; headings in there stay
+always.  Only a page without any other to compare with is cleaned by those
+elements alone.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import deque
+from itertools import chain
 from urllib.parse import urlsplit
 
 import pyarrow as pa
@@ -40,6 +43,8 @@ CELLS = {"td", "th", "br"}
 ALIKE = 0.8
 # Pages that share more than this part of the longer one's text are copies and show no template.
 COPY = 0.95
+# Runs of like pages on either side of a page that it is compared with.
+REACH = 2
 # Bits of the alignment table that are held at a time; larger tables are halved.
 TABLE_BITS = 1 << 28
 
@@ -48,8 +53,18 @@ _TOKEN = re.compile(
     r"|<(/?)([a-z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<[!?][^>]*>",
     re.IGNORECASE | re.DOTALL,
 )
-_NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
-_HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*[\"']?true", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"([^\s\"'=<>/]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+# Elements whose end tag may be missing: what opens instead, and the elements that such an end does not reach beyond.
+_PARAGRAPH_ENDS = BLOCKS | {"aside", "dialog", "footer", "form", "nav"}
+IMPLIED_ENDS = (
+    ({"p"}, _PARAGRAPH_ENDS, {"button", "caption", "object", "table", "td", "template", "th"}),
+    ({"li"}, {"li"}, {"ol", "ul"}),
+    ({"dt", "dd"}, {"dt", "dd"}, {"dl"}),
+    ({"option"}, {"option", "optgroup"}, {"select"}),
+    ({"td", "th"}, {"td", "th", "tr", "tbody", "tfoot"}, {"table"}),
+    ({"tr"}, {"tr", "tbody", "tfoot"}, {"table"}),
+)
 
 
 def _is_skipped(tag: str, attributes: str, in_article: bool) -> bool:
@@ -57,20 +72,38 @@ def _is_skipped(tag: str, attributes: str, in_article: bool) -> bool:
         return True
     if tag in ("html", "body", "main", "article") or not attributes:
         return False
-    names = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes)).lower()
-    return bool(MARKED.search(names) or _HIDDEN.search(attributes))
+    given = {name.lower(): (a or b or c).lower() for name, a, b, c in _ATTRIBUTE.findall(attributes)}
+    names = " ".join(given.get(name, "") for name in ("class", "id", "role"))
+    return "hidden" in given or given.get("aria-hidden") == "true" or bool(MARKED.search(names))
+
+
+def _left_open(stack: list[tuple[str, bool, bool]], tag: str) -> int | None:
+    """Depth of the open element that the start of ``tag`` ends, if its own end tag is missing."""
+    found = None
+    for open_, closers, bounds in IMPLIED_ENDS:
+        if tag in closers:
+            for depth in range(len(stack) - 1, -1, -1):
+                if stack[depth][0] in open_:
+                    found = depth if found is None else min(found, depth)
+                    break
+                if stack[depth][0] in bounds:
+                    break
+    return found
+
 
+def page_lines(source: str | None) -> tuple[list[str], list[int]]:
+    """The text lines of a page and where each lies: 0 outside an article, 1 inside, 2 in its heading.
 
-def page_lines(source: str | None) -> tuple[list[str], list[bool]]:
-    """The text lines of a page and whether each lies in an article; tolerates unclosed and stray tags."""
+    Tolerates stray tags, and ends elements without an end tag where HTML does.
+    """
     lines, in_article, parts = [], [], []
     stack: list[tuple[str, bool, bool]] = []
-    skipping = article = False
+    skipping = article = heading = False
 
     def flush():
         if line := " ".join(html.unescape("".join(parts)).split()):
             lines.append(line)
-            in_article.append(article)
+            in_article.append(1 + heading if article else 0)
         parts.clear()
 
     source, at = source or "", 0
@@ -85,6 +118,10 @@ def page_lines(source: str | None) -> tuple[list[str], list[bool]]:
             flush()
         elif tag in CELLS and not skipping:
             parts.append(" ")
+        heading = tag in HEADINGS and not token[2] or heading and tag not in BLOCKS
+        if not token[2] and (depth := _left_open(stack, tag)) is not None:
+            _, skipping, article = stack[depth]
+            del stack[depth:]
         if token[2]:
             for depth in range(len(stack) - 1, -1, -1):
                 if stack[depth][0] == tag:
@@ -174,7 +211,7 @@ def _parse(batches):
             yield pa.RecordBatch.from_arrays(
                 [
                     part.column("page_id"), part.column("url"), pa.array([p[0] for p in places]), pa.array([p[1] for p in places]),
-                    pa.array([f[0] for f in found], pa.list_(pa.string())), pa.array([f[1] for f in found], pa.list_(pa.bool_())),
+                    pa.array([f[0] for f in found], pa.list_(pa.string())), pa.array([f[1] for f in found], pa.list_(pa.int32())),
                 ],
                 ["page_id", "url", "host", "path", "lines", "in_article"],
             )
@@ -196,23 +233,28 @@ def _main_text(page: dict, others: list[dict], alike: list[dict]) -> str:
         return "\n".join(line for line, inside in zip(lines, page["in_article"]) if inside or not marked)
     every, some = set.intersection(*shared), set.union(*shared)
     return "\n".join(
-        line for i, (line, inside) in enumerate(zip(lines, page["in_article"])) if i not in (every if inside else some)
+        line for i, (line, inside) in enumerate(zip(lines, page["in_article"])) if inside == 2 or i not in (every if inside else some)
     )
 
 
-def _difference(batches):
-    """Main texts of pages sorted by host and path.
+def _runs(batches):
+    """Pages sorted by host and path, in runs of neighbours that are much alike; equal lines of a run are held once."""
+    run, held = [], {}
+    for batch in batches:
+        for at in range(0, batch.num_rows, 500):
+            for page in batch.slice(at, 500).to_pylist():
+                if run and not (page["host"] and page["host"] == run[-1]["host"] and _alike(run[-1], page)):
+                    yield run
+                    run, held = [], {}
+                page["lines"] = [held.setdefault(line, line) for line in page["lines"]]
+                run.append(page)
+    if run:
+        yield run
 
-    Neighbours that are much alike form a run, which is held until the first
-    page after it is known.  Equal lines of a run are held once.
-    """
-    before, run, held = None, [], {}
 
-    def texts(after):
-        others = [o for o in (before, after) if o and run and o["host"] and o["host"] == run[0]["host"]]
-        for i, page in enumerate(run):
-            alike = run[max(0, i - 1) : i] + run[i + 1 : i + 2]
-            yield page["page_id"], page["url"], _main_text(page, others, alike)
+def _difference(batches):
+    """Main texts of sorted pages, each compared with the nearest page of ``REACH`` runs on either side."""
+    window, rows = deque(maxlen=2 * REACH + 1), []
 
     def batch_of(rows):
         return pa.RecordBatch.from_arrays(
@@ -220,25 +262,21 @@ def _difference(batches):
             ["page_id", "url", "text"],
         )
 
-    out = []
-    for batch in batches:
-        for at in range(0, batch.num_rows, 500):
-            for page in batch.slice(at, 500).to_pylist():
-                if run and not (page["host"] and page["host"] == run[-1]["host"] and _alike(run[-1], page)):
-                    for row in texts(page):
-                        out.append(row)
-                        if len(out) == 500:
-                            yield batch_of(out)
-                            out = []
-                    before, run, held = run[-1], [], {}
-                page["lines"] = [held.setdefault(line, line) for line in page["lines"]]
-                run.append(page)
-    for row in texts(None):
-        out.append(row)
-        if len(out) == 500:
-            yield batch_of(out)
-            out = []
-    yield batch_of(out)
+    for latest in chain(_runs(batches), [None] * REACH):
+        window.append(latest)
+        run = window[-REACH - 1] if len(window) > REACH else None
+        if not run:
+            continue
+        at = len(window) - REACH - 1
+        near = [r[-1] for r in list(window)[:at]] + [r[0] for r in list(window)[at + 1 :] if r]
+        others = [o for o in near if o["host"] and o["host"] == run[0]["host"]]
+        for i, page in enumerate(run):
+            alike = run[max(0, i - 1) : i] + run[i + 1 : i + 2]
+            rows.append((page["page_id"], page["url"], _main_text(page, others, alike)))
+            if len(rows) == 500:
+                yield batch_of(rows)
+                rows = []
+    yield batch_of(rows)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -251,7 +289,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """
     columns = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html")
     parsed = columns.mapInArrow(
-        _parse, "page_id long, url string, host string, path string, lines array<string>, in_article array<boolean>"
+        _parse, "page_id long, url string, host string, path string, lines array<string>, in_article array<int>"
     )
     ordered = parsed.repartitionByRange("host", "path", "page_id").sortWithinPartitions("host", "path", "page_id")
     return ordered.mapInArrow(_difference, "page_id long, url string, text string").withColumn("n_chars", F.length("text").cast("long"))

@@ -227,6 +227,19 @@ def test_page_text_without_template(spark):
     assert "Menu" not in got[1] and "me too" not in got[1] and "Owls\nA & b" in got[1]
 
 
+def test_missing_end_tags_and_hidden_elements():
+    """Made up: notices and lists that are never closed, and the word hidden inside a value."""
+    for html, want in (
+        ('<p class="notice">Old browser<p>Article one<p>Article two', ["Article one", "Article two"]),
+        ("<ul><li class=ad>Buy<li>one<ul><li>inner</ul><li>two</ul>after", ["one", "inner", "two", "after"]),
+        ('<p title="the hidden gem">kept</p><p hidden>gone</p><p aria-hidden="true">gone</p><p hidden="">gone</p>end', ["kept", "end"]),
+        ("<table><tr><td class=promo>x<td>a<tr><td>b</table><div class=menu><p>m</div>c", ["a", "b", "c"]),
+        ("<dl><dt class=widget>x<dd>y</dl><nav><p>n</nav>z", ["y", "z"]),
+    ):
+        assert pages.page_lines(html)[0] == want
+    assert pages.page_lines("<h1>Site</h1><article><h2>Title <b>x</b></h2>text<p>more</article>")[1] == [0, 2, 1, 1]
+
+
 def _main_texts(spark, htmls):
     rows = [(i, f"http://x.org/{i}", h) for i, h in enumerate(htmls)]
     pages_ = spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)
