@@ -102,7 +102,8 @@ def pack_conversations(keyed: DataFrame) -> DataFrame:
     rooted = distinct.select("key", "turns", F.xxhash64(F.get("turns", F.lit(0))).alias("root"), length.alias("chars"))
     sizes = rooted.groupBy("root").agg(F.greatest(F.lit(1), F.ceil(F.sum("chars") / PACK_CHARS)).alias("packs"))
     dealt = rooted.join(sizes, "root").select("root", F.pmod(F.xxhash64("key"), "packs").cast("int").alias("pack"), "key", "turns")
-    return dealt.groupBy("root", "pack").applyInArrow(_pack, PACK_SCHEMA)
+    # Dealt anew: the join would leave all packs of one first turn in one task.
+    return dealt.repartition("root", "pack").groupBy("root", "pack").applyInArrow(_pack, PACK_SCHEMA)
 
 
 def _digest(parts: list[str]) -> str:
