@@ -4,8 +4,8 @@ Candidates are declared in the ``model_specs`` table (name, family,
 declared order and JSON settings).  Trainable candidates map to MLlib
 estimators behind a ``VectorAssembler``; MLlib fits them with distributed
 aggregates and only the fitted parameters reach the driver.  The network
-has no trainer here: it is scored from the supplied weights, written out as
-plain column arithmetic so scoring stays in the JVM with no Python per row.
+has no trainer here: it is scored from the supplied weights, by matrix
+products over Arrow batches.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -135,10 +135,19 @@ def training_rows(prepared: DataFrame) -> DataFrame:
 
 
 def fit_candidate(candidate: Candidate, prepared: DataFrame) -> tuple[Pipeline, PipelineModel]:
-    """Fit one trainable candidate on prepared rows with a label."""
+    """Fit one trainable candidate on prepared rows with a label.
+
+    Ridge has its own exact solver; its model is a stage that writes out the
+    linear formula.
+    """
     rows = training_rows(prepared)
     stats = rows.agg(F.count(F.lit(1)).alias("n"), F.stddev_pop(F.col(LABEL).cast("double")).alias("s")).first()
     pipeline = unfitted_pipeline(candidate, stats["s"] or 0.0, stats["n"] or 1)
+    if candidate.family == "linear":
+        coefficients = fit_ridge(prepared, float(candidate.params.get("alpha", 1.0)))
+        terms = [f"{w!r}D" if name == "intercept" else f"{w!r}D * `{name}`" for name, w in coefficients]
+        formula = " + ".join(terms) or "CAST(NULL AS DOUBLE)"
+        return pipeline, PipelineModel([SQLTransformer(statement=f"SELECT *, {formula} AS prediction FROM __THIS__")])
     return pipeline, pipeline.fit(rows)
 
 
