@@ -181,29 +181,44 @@ def observations_from_envelopes(envelopes: DataFrame) -> DataFrame:
     )
 
 
-def unparseable_responses(log: DataFrame) -> DataFrame:
-    """Kept responses whose air-quality or weather body is not a JSON object.
+def observation_outcomes(log: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """What became of each kept response, from one parse: its observation columns, ``outcome`` and ``reason``.
 
-    The JSON check only runs on rows whose parsed body came out empty, so the
-    common case costs nothing extra.
+    outcome is ``observed`` where it gives an observation row, ``quarantined``
+    where a body is not a JSON object (with the reason), else ``empty``.  Of
+    several copies of a response one that gives a row counts first, then one
+    that parses; ``keep`` names log columns to carry along.
     """
     parsed = log.where(kept(log)).select(
-        "request_id", "station_id", "slot_start", "requested_at", "landed_at",
-        "aqi_status", "weather_status", "aqi_body", "weather_body",
-        jf.parse_aqi_body("aqi_body").alias("a"),
-        jf.parse_weather_body("weather_body").alias("w"),
+        *COPY_ORDER, "request_id", "aqi_body", "weather_body",
+        jf.parse_aqi_body("aqi_body").alias("a"), jf.parse_weather_body("weather_body").alias("w"),
     )
-    bad_aqi = F.when(F.col("a")["list"].isNull(), ~F.coalesce(jf.is_json_object(F.col("aqi_body")), F.lit(False)))
-    bad_weather = F.when(
-        F.col("w")["forecast"].isNull(), ~F.coalesce(jf.is_json_object(F.col("weather_body")), F.lit(False))
+    a, w = F.col("a"), F.col("w")
+    # The JSON check only runs where the parsed body came out empty, so the common case costs nothing extra.
+    bad_aqi = a["list"].isNull() & ~F.coalesce(jf.is_json_object(F.col("aqi_body")), F.lit(False))
+    bad_weather = w["forecast"].isNull() & ~F.coalesce(jf.is_json_object(F.col("weather_body")), F.lit(False))
+    reason = F.when(bad_aqi, "air-quality body is not a JSON object").when(bad_weather, "weather body is not a JSON object")
+    present = F.coalesce(_observation_row_present(a, w), F.lit(False))
+    rows = parsed.select(
+        *COPY_ORDER, "request_id", *keep, *[v.alias(k) for k, v in _observation_values(a, w).items()],
+        F.when(present, F.lit(None).cast("string")).otherwise(reason).alias("reason"), present.alias("_present"),
     )
-    reason = (
-        F.when(F.coalesce(bad_aqi, F.lit(False)), F.lit("air-quality body is not a JSON object"))
-        .when(F.coalesce(bad_weather, F.lit(False)), F.lit("weather body is not a JSON object"))
+    outcome = F.when(F.col("_present"), "observed").when(F.col("reason").isNull(), "empty").otherwise("quarantined")
+    best = [F.col("_present").desc(), F.col("reason").isNotNull()]
+    rows = one_copy_per_key(rows.withColumn("outcome", outcome), ["request_id"], [*best, *COPY_ORDER])
+    parts = cal.calendar_columns("timestamp")
+    return rows.select(
+        "station_id", "request_id", "timestamp",
+        *[parts[k].alias(k) for k in ("year", "month", "day", "hour", "weekday")],
+        "aqi", *jf.POLLUTANTS, "temperature", "humidity", "wind_speed", "precipitation",
+        "slot_start", *keep, "reason", "outcome",
     )
-    flagged = parsed.select(*COPY_ORDER, "request_id", reason.alias("reason"))
-    flagged = flagged.withColumn("_bad", F.col("reason").isNotNull())
-    return one_copy_per_request(flagged, keep_if="_bad").select("request_id", "station_id", "slot_start", "reason")
+
+
+def unparseable_responses(log: DataFrame) -> DataFrame:
+    """Kept responses of which no copy has JSON objects as bodies, with the reason."""
+    found = observation_outcomes(log).where(F.col("outcome") == "quarantined")
+    return found.select("request_id", "station_id", "slot_start", "reason")
 
 
 # ---------------------------------------------------------------- strict hourly rows
@@ -243,20 +258,25 @@ def _strict_store_rows(log: DataFrame) -> DataFrame:
     )
 
 
+def current_outcomes(log: DataFrame) -> DataFrame:
+    """Each hourly response once: its store row, the ``reason`` if it is rejected, and ``outcome`` (accepted, rejected)."""
+    rows = one_copy_per_request(_strict_store_rows(log))
+    outcome = F.when(F.col("reason").isNull(), "accepted").otherwise("rejected")
+    return rows.select(*STORE_COLUMNS, "reason", outcome.alias("outcome"))
+
+
 def flatten_current(log: DataFrame) -> DataFrame:
     """Strict 11-column store rows of hourly responses, one per request_id.
 
     timestamp is the request time (slot_start).  Rows missing any of the ten
     measures are rejected; see :func:`rejected_current`.
     """
-    rows = one_copy_per_request(_strict_store_rows(log))
-    return rows.where(F.col("reason").isNull()).select(*STORE_COLUMNS)
+    return current_outcomes(log).where(F.col("outcome") == "accepted").select(*STORE_COLUMNS)
 
 
 def rejected_current(log: DataFrame) -> DataFrame:
     """Hourly responses that fail the strict check, with the reason."""
-    rows = one_copy_per_request(_strict_store_rows(log))
-    return rows.where(F.col("reason").isNotNull()).select("request_id", "station_id", "reason")
+    return current_outcomes(log).where(F.col("outcome") == "rejected").select("request_id", "station_id", "reason")
 
 
 def store_rows_as_landed(log: DataFrame) -> DataFrame:

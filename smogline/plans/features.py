@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from smogline.operators import features as feat
-from smogline.operators import series
-from smogline.plans.observations import observations
-from smogline.session import work_area
+from smogline.operators import series, upkeep
+from smogline.plans.observations import flatten_observations
+from smogline.session import use_utc, work_area
+from smogline.sources import tables
 
 
 def feature_rows(spark: SparkSession, data_dir: str, n: int = 24) -> DataFrame:
-    """The feature table as a lazy DataFrame (not written)."""
-    return feat.feature_table(observations(spark, data_dir), n=n)
+    """The feature table as a lazy DataFrame over the written observations table, so no step parses the log again."""
+    return feat.feature_table(flatten_observations(spark, data_dir), n=n)
 
 
 def feature_table(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
@@ -22,8 +24,24 @@ def feature_table(spark: SparkSession, data_dir: str, out_path: str | None = Non
     return feat.read_feature_table(spark, path)
 
 
+def feature_table_refresh(
+    spark: SparkSession, data_dir: str, store_path: str | None = None, cutoff: str = "2024-11-01 00:00:00"
+) -> DataFrame:
+    """Take responses landed since ``cutoff`` into the stored tables; returns the feature rows written anew.
+
+    Without a store yet, one is first built from what landed before.
+    """
+    use_utc(spark)
+    path = store_path or work_area(spark, "feature-store")
+    log = tables.fetch_log(spark, data_dir)
+    late = F.col("landed_at") >= F.lit(cutoff).cast("timestamp")
+    if upkeep.stored(spark, path, upkeep.OBSERVATIONS) is None:
+        upkeep.refresh(log.where(~late), path)
+    return upkeep.refresh(log.where(late), path)
+
+
 def _family(spark, data_dir, fn, n=24):
-    return series.series_family(observations(spark, data_dir), fn, n)
+    return series.series_family(flatten_observations(spark, data_dir), fn, n)
 
 
 def lag_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Jobs over the fetch log: triage, flattening, calendar labels and the daily trend.
 
 Every job takes a session and the folder holding the landing tables and
-returns a DataFrame; nothing is collected.
+returns a DataFrame; nothing is collected.  Jobs with side outputs (rejected
+rows, retry lists, reports) write them under a path that the caller may give.
 """
 
 from __future__ import annotations
@@ -10,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from smogline.functions import calendar as cal
 from smogline.operators import locations, responses, slots, trend
-from smogline.session import use_utc
-from smogline.sources import tables
+from smogline.session import use_utc, work_area
+from smogline.sources import files, tables
 
 
 def observations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,15 +20,29 @@ def observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return responses.flatten_observations(tables.fetch_log(spark, data_dir))
 
 
-def flatten_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """19-column observation rows of all kept fetch responses."""
-    return observations(spark, data_dir)
+def flatten_observations(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """The observations table: 19-column rows of all kept fetch responses, written once.
+
+    The log is parsed once.  ``out_path`` has a part for each ``outcome``:
+    ``observed`` (returned), ``quarantined`` (bodies that do not parse, with
+    the reason) and ``empty``.
+    """
+    use_utc(spark)
+    found = responses.observation_outcomes(tables.fetch_log(spark, data_dir))
+    part = files.write_by(found, "outcome", out_path or work_area(spark, "observations"))
+    return part("observed").select(*responses.OBSERVATION_COLUMNS)
 
 
-def triage_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """keep / retry / drop for every logged request, with the retry time."""
+def triage_responses(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """keep / retry / drop for every logged request, with the retry time.
+
+    Written to ``out_path`` by decision, so the part ``retry`` is the list of attempts due again.
+    """
     use_utc(spark)
-    return responses.triage_responses(tables.fetch_log(spark, data_dir))
+    path = out_path or work_area(spark, "triage")
+    triaged = responses.triage_responses(tables.fetch_log(spark, data_dir))
+    files.write_by(triaged, "decision", path)
+    return spark.read.schema(triaged.schema).parquet(path).select(*triaged.columns)
 
 
 def drop_empty_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,10 +121,12 @@ def date_from_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     return obs.select("request_id", cal.date_from_parts().alias("date"))
 
 
-def flatten_current(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Strict 11-column store rows of the hourly responses."""
+def flatten_current(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Strict 11-column store rows of the hourly responses; ``out_path`` also has the part ``rejected`` with reasons."""
     use_utc(spark)
-    return responses.flatten_current(tables.fetch_log(spark, data_dir))
+    found = responses.current_outcomes(tables.fetch_log(spark, data_dir))
+    part = files.write_by(found, "outcome", out_path or work_area(spark, "current"))
+    return part("accepted").select(*responses.STORE_COLUMNS)
 
 
 def station_daily_weather(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,10 +166,16 @@ def regular_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return slots.regular_grid(tables.fetch_log(spark, data_dir), tables.stations(spark, data_dir))
 
 
-def resolve_locations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Coordinates of each station from its latest usable geocoder response."""
+def resolve_locations(spark: SparkSession, data_dir: str, report_path: str | None = None) -> DataFrame:
+    """Coordinates of each station from its latest usable geocoder response.
+
+    Stations without a location are reported in ``report_path``, with the reason.
+    """
     use_utc(spark)
-    return locations.resolve_locations(tables.geocode_log(spark, data_dir))
+    found = locations.resolve_locations(tables.geocode_log(spark, data_dir))
+    missing = locations.unresolved_stations(found, tables.stations(spark, data_dir))
+    missing.write.mode("overwrite").parquet(report_path or work_area(spark, "unresolved-stations"))
+    return found
 
 
 def unparseable_responses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,32 +22,21 @@ STORE_CUTOFF = 1733011200
 def backfill_observations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Triage the backfill responses, land kept envelopes as JSON, flatten them and write observations.
 
-    Writes under ``out_dir``: ``triage`` (every attempt), ``retry`` (attempts
-    due again), ``quarantine`` (kept responses whose bodies do not parse),
+    Writes under ``out_dir``: ``triage`` (every attempt, split by decision;
+    ``retry`` are those due again), ``landed`` (kept responses, split by
+    outcome; ``quarantined`` are those of which no copy parses),
     ``envelopes`` (JSON, replaced on each run) and ``observations`` (Parquet).
     """
     use_utc(spark)
     out = out_dir or work_area(spark, "backfill")
     log = tables.fetch_log(spark, data_dir).where(F.col("mode") == "backfill")
-    triage = responses.triage_responses(log)
-    triage.write.mode("overwrite").parquet(posixpath.join(out, "triage"))
-    triaged = spark.read.parquet(posixpath.join(out, "triage"))
-    triaged.where(F.col("decision") == "retry").write.mode("overwrite").parquet(posixpath.join(out, "retry"))
-    responses.unparseable_responses(log).write.mode("overwrite").parquet(posixpath.join(out, "quarantine"))
-
-    kept_ids = triaged.where(F.col("decision") == "keep").select("request_id")
-    bad_ids = spark.read.parquet(posixpath.join(out, "quarantine")).select("request_id")
-    kept = responses.one_copy_per_request(
-        log.where(responses.kept(log)).select(*responses.COPY_ORDER, "request_id", "aqi_body", "weather_body")
-        .withColumn("_present", F.col("aqi_body").isNotNull() & F.col("weather_body").isNotNull()),
-        keep_if="_present",
-    )
-    landed = kept.join(kept_ids, "request_id", "left_semi").join(bad_ids, "request_id", "left_anti")
+    keep = files.write_by(responses.triage_responses(log), "decision", posixpath.join(out, "triage"))("keep")
+    landed = responses.observation_outcomes(log, keep=["aqi_body", "weather_body"])
+    observed = files.write_by(landed, "outcome", posixpath.join(out, "landed"))("observed")
     envelopes = posixpath.join(out, "envelopes")
-    files.json_sink(landed, envelopes)
+    files.json_sink(observed.join(keep, "request_id", "left_semi"), envelopes)
 
-    env = files.json_scan(spark, envelopes)
-    obs = responses.observations_from_envelopes(env)
+    obs = responses.observations_from_envelopes(files.json_scan(spark, envelopes))
     obs.write.mode("overwrite").parquet(posixpath.join(out, "observations"))
     return spark.read.parquet(posixpath.join(out, "observations")).select(*OBSERVATION_COLUMNS)
 

@@ -14,7 +14,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smogline.operators import models, prepare, registry
+from smogline.operators import models, prepare, registry, upkeep
 from smogline.operators.prepare import KEYS, LABEL
 from smogline.plans.features import feature_rows
 from smogline.session import checkpoint_root, work_area
@@ -302,14 +302,18 @@ def load_model(spark: SparkSession, data_dir: str, registry_path: str | None = N
     return stored.score(feature_rows(spark, data_dir), keep=[LABEL])
 
 
-def retrain_model(spark: SparkSession, data_dir: str, registry_path: str | None = None) -> DataFrame:
+def retrain_model(
+    spark: SparkSession, data_dir: str, registry_path: str | None = None, store_path: str | None = None
+) -> DataFrame:
     """Scheduled retraining: refit the stored model's settings on the whole store and overwrite it.
 
-    Means and codes come from all rows; rows without an AQI are left out of the fit and the result only.
+    ``store_path`` names a store kept by ``feature_table_refresh``; without it
+    the features are built from the fetch log.  Means and codes come from all
+    rows; rows without an AQI are left out of the fit and the result only.
     """
     path, winner = ensure_selected(spark, data_dir, registry_path)
     stored = registry.load_model(spark, path, winner)
-    features = _written(spark, feature_rows(spark, data_dir), "feature_table")
+    features = upkeep.stored_features(spark, store_path) if store_path else written_feature_rows(spark, data_dir)
     refit, prepared = store_refit(spark, data_dir, path, stored.candidate.name, features)
     prepared = prepared.where(F.col(LABEL).isNotNull())
     if refit.network is not None:

@@ -1,10 +1,11 @@
-"""File sources and sinks: JSON envelopes, CSV with a header, and landing tables as streams."""
+"""File sources and sinks: tables split by outcome, JSON envelopes, CSV with a header, and landing tables as streams."""
 
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,14 +21,19 @@ ENVELOPE_SCHEMA = (
 
 
 def envelope_text(df: DataFrame) -> DataFrame:
-    """One JSON envelope per row and line: keys and the parsed bodies, written anew.
+    """One JSON envelope per row and line: keys and both bodies with all their fields.
 
-    Writing parsed values keeps an envelope on one line whatever line breaks or
-    trailing text its bodies have.
+    Bodies are written anew as variants, which keep every field and take one
+    line whatever line breaks they had.  A body that only the tolerant parser
+    reads keeps the fields of the declared schema.
     """
+    def whole(body: str, parsed) -> Column:
+        return F.coalesce(F.try_parse_json(body), F.to_variant_object(parsed))
+
     envelope = F.struct(
         "request_id", "station_id", "slot_start",
-        jf.parse_aqi_body("aqi_body").alias("aqi"), jf.parse_weather_body("weather_body").alias("weather"),
+        whole("aqi_body", jf.parse_aqi_body("aqi_body")).alias("aqi"),
+        whole("weather_body", jf.parse_weather_body("weather_body")).alias("weather"),
     )
     return df.select(F.to_json(envelope).alias("value"))
 
@@ -42,6 +48,13 @@ def json_scan(spark: SparkSession, path: str, schema: str = ENVELOPE_SCHEMA) ->
     return spark.read.schema(schema).options(**jf.STRICT_NUMBERS).json(path)
 
 
+def write_by(df: DataFrame, column: str, path: str) -> Callable[[str], DataFrame]:
+    """Write a table once, split by the values of ``column``; the result reads the part of one value."""
+    df.write.mode("overwrite").partitionBy(column).parquet(path)
+    whole = df.sparkSession.read.schema(df.schema).parquet(path)
+    return lambda value: whole.where(F.col(column) == value).select(*df.columns)
+
+
 def csv_sink(df: DataFrame, path: str) -> None:
     """Write CSV with one header line and no index column; nulls as empty fields; folder replaced."""
     df.write.mode("overwrite").option("header", True).csv(path)
