@@ -46,12 +46,13 @@ def hourly_ingest(spark: SparkSession, data_dir: str, store_path: str | None = N
     """Flatten every landed hourly row strictly and append it to the store; returns the whole store.
 
     Progress is checkpointed, so running again appends only rows landed since.
+    Rejected rows go to ``<store>-rejected``.
     """
     use_utc(spark)
     base = work_area(spark, "hourly")
     store_path = store_path or posixpath.join(base, "store")
     checkpoint = checkpoint or posixpath.join(base, "checkpoint")
-    ingest.run_ingest(spark, data_dir, store_path, posixpath.join(base, "rejected"), checkpoint,
+    ingest.run_ingest(spark, data_dir, store_path, store_path.rstrip("/") + "-rejected", checkpoint,
                       max_files_per_trigger=1000)
     return store.read_store(spark, store_path)
 

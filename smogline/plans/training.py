@@ -44,7 +44,7 @@ def training_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _matrix_with_split(spark: SparkSession, data_dir: str) -> DataFrame:
     mm = training_matrix(spark, data_dir)
-    return mm.withColumn("split", prepare.split_label()).persist(StorageLevel.MEMORY_AND_DISK)
+    return mm.withColumn("split", prepare.split_label())
 
 
 # ---------------------------------------------------------------- preparation queries
