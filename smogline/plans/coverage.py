@@ -1,11 +1,12 @@
-"""Jobs over the hourly request slots: monthly coverage, the plan of missing requests, features on the hourly grid."""
+"""Jobs that check what was landed: slot coverage, missing requests, sensors, places; and features on the hourly grid."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smogline.operators import coverage, features, slots
+from smogline.operators import coverage, features, health, slots
+from smogline.plans.observations import flatten_observations
 from smogline.session import use_utc, work_area
 from smogline.sources import tables
 
@@ -35,3 +36,16 @@ def grid_features(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     grid = slots.observation_grid(tables.fetch_log(spark, data_dir), tables.stations(spark, data_dir))
     return features.derive_features(grid, order=("slot_start",), time_col="slot_start")
+
+
+def sensor_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing, impossible and stuck readings per station, pollutant and month."""
+    return health.sensor_health(flatten_observations(spark, data_dir))
+
+
+def location_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The places that each station's responses really describe."""
+    use_utc(spark)
+    return health.location_audit(
+        tables.stations(spark, data_dir), tables.geocode_log(spark, data_dir), tables.fetch_log(spark, data_dir)
+    )
