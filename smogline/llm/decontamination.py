@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from smogline.llm.wordhash import sequence_hash, text_bytes, window_hashes, word_hashes, word_spans
+from smogline.llm.wordhash import text_bytes, window_hashes, word_hashes, word_spans
 from smogline.sources.tables import read_table
 
 WINDOW = 13
