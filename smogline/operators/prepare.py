@@ -2,9 +2,7 @@
 
 Fitting a preparation needs one aggregate (column means and the distinct text
 values); the fitted values are a few numbers and short label lists, so they
-come back to the driver and are applied as plain column expressions.  The
-same fitted values can be written as the SQL of a ``SQLTransformer`` stage,
-so a saved model carries its own preparation.
+come back to the driver and are applied as plain column expressions.
 """
 
 from __future__ import annotations
@@ -66,24 +64,6 @@ class Preparation:
         keys = [k for k in KEYS if k in df.columns]
         return df.select(*keys, *self.feature_columns(), *keep)
 
-    def sql(self, keep: Sequence[str] = ()) -> str:
-        """The same preparation as one SELECT over ``__THIS__`` (for a SQLTransformer stage)."""
-        parts = []
-        for c in MODEL_FEATURES:
-            if c in TEXT_FEATURES:
-                labels = self.labels.get(c, [])
-                whens = " ".join(f"WHEN {_sql_str(v)} THEN {i}" for i, v in enumerate(labels))
-                case = f"CASE coalesce(`{c}`, {_sql_str(UNKNOWN)}) {whens} ELSE {len(labels)} END" if labels \
-                    else str(len(labels))
-                parts.append(f"CAST({case} AS INT) AS `{c}`")
-            else:
-                mean = self.means.get(c)
-                value = f"CAST(`{c}` AS DOUBLE)" if mean is None else \
-                    f"coalesce(CAST(`{c}` AS DOUBLE), CAST({float(mean)!r} AS DOUBLE))"
-                parts.append(f"{value} AS `{c}`")
-        extra = "".join(f", `{k}`" for k in keep)
-        return f"SELECT `station_id`, `request_id`, {', '.join(parts)}{extra} FROM __THIS__"
-
     def to_json(self) -> str:
         return json.dumps({"means": self.means, "labels": self.labels})
 
@@ -93,10 +73,6 @@ class Preparation:
         return Preparation(d["means"], d["labels"])
 
 
-def _sql_str(v: str) -> str:
-    return "'" + v.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def fit_preparation(features: DataFrame) -> Preparation:
     """Column means of the numeric features and sorted distinct text values (after filling)."""
     aggs = [F.avg(F.col(c).cast("double")).alias(c) for c in NUMERIC_FEATURES]

@@ -113,7 +113,3 @@ def load_model(spark: SparkSession, registry: str, name: str) -> StoredModel:
         weights = spark.read.parquet(posixpath.join(base, "weights"))
         return StoredModel(candidate, preparation, network=models.read_network(weights))
     return StoredModel(candidate, preparation, model=PipelineModel.load(posixpath.join(base, "model")))
-
-
-def load_pipeline(registry: str, name: str) -> Pipeline:
-    return Pipeline.load(posixpath.join(registry, name, "pipeline"))
