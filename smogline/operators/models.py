@@ -134,6 +134,13 @@ def training_rows(prepared: DataFrame) -> DataFrame:
     return prepared.where(F.col(LABEL).isNotNull()).na.fill(0.0, subset=list(MODEL_FEATURES))
 
 
+def linear_model(coefficients: list[tuple[str, float]]) -> PipelineModel:
+    """A storable model that writes out the linear formula; without coefficients it predicts null."""
+    terms = [f"{w!r}D" if name == "intercept" else f"{w!r}D * `{name}`" for name, w in coefficients]
+    formula = " + ".join(terms) or "CAST(NULL AS DOUBLE)"
+    return PipelineModel([SQLTransformer(statement=f"SELECT *, {formula} AS prediction FROM __THIS__")])
+
+
 def fit_candidate(candidate: Candidate, prepared: DataFrame) -> tuple[Pipeline, PipelineModel]:
     """Fit one trainable candidate on prepared rows with a label.
 
@@ -145,9 +152,7 @@ def fit_candidate(candidate: Candidate, prepared: DataFrame) -> tuple[Pipeline,
     pipeline = unfitted_pipeline(candidate, stats["s"] or 0.0, stats["n"] or 1)
     if candidate.family == "linear":
         coefficients = fit_ridge(prepared, float(candidate.params.get("alpha", 1.0)))
-        terms = [f"{w!r}D" if name == "intercept" else f"{w!r}D * `{name}`" for name, w in coefficients]
-        formula = " + ".join(terms) or "CAST(NULL AS DOUBLE)"
-        return pipeline, PipelineModel([SQLTransformer(statement=f"SELECT *, {formula} AS prediction FROM __THIS__")])
+        return pipeline, linear_model(coefficients)
     return pipeline, pipeline.fit(rows)
 
 

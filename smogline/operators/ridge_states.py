@@ -104,25 +104,30 @@ def merged_states(states: DataFrame, group: Sequence[str]) -> DataFrame:
     return states
 
 
-def solve(rows: np.ndarray, sums: np.ndarray, alpha: float) -> tuple[list[float], list[float], list[list[str]]]:
-    """Weights of the model features and the intercept, means of the numeric features, and coded text values."""
-    known = sums[_ONE] - sums[_N : 2 * _N]
-    means = np.divide(sums[:_N], known, out=np.zeros(_N), where=known > 0)
-    codes = [[v for i, (d, v) in enumerate(_FLAGS) if d == c and sums[2 * _N + i] > 0] for c in TEXT_FEATURES]
-    # A feature without any value has a column of zeros here, so the penalty leaves it out.
+def _feature_map(means: Sequence[float], codes: Sequence[Sequence[str]]) -> np.ndarray:
+    """The linear map from the columns of a state to the filled and coded model features and a one."""
     features = np.zeros((WIDTH - 1, len(MODEL_FEATURES) + 1))
     features[_ONE, -1] = 1.0
     for j, name in enumerate(MODEL_FEATURES):
         if name in TEXT_FEATURES:
-            seen = codes[TEXT_FEATURES.index(name)]
+            seen = list(codes[TEXT_FEATURES.index(name)])
             for i, (d, v) in enumerate(_FLAGS):
-                if d == name and v in seen:
-                    features[2 * _N + i, j] = seen.index(v)
+                if d == name:
+                    features[2 * _N + i, j] = seen.index(v) if v in seen else len(seen)
         else:
             i = NUMERIC_FEATURES.index(name)
             features[i, j], features[_N + i, j] = 1.0, means[i]
+    return features
+
+
+def solve(rows: np.ndarray, sums: np.ndarray, alpha: float) -> tuple[list[float], list[float], list[list[str]]]:
+    """Weights of the model features and the intercept, means of the numeric features, and coded text values."""
+    known = sums[_ONE] - sums[_N : 2 * _N]
+    means = np.divide(sums[:_N], known, out=np.zeros(_N), where=known > 0)
+    codes = [[v for i, (d, v) in enumerate(_FLAGS) if d == c and sums[2 * _N + i] > 0] for c in TEXT_FEATURES]
+    # A feature without any value has a column of zeros here, so the penalty leaves it out.
     penalty = np.sqrt(alpha) * np.eye(len(MODEL_FEATURES), len(MODEL_FEATURES) + 1)
-    a = np.vstack([rows[:, :-1] @ features, penalty])
+    a = np.vstack([rows[:, :-1] @ _feature_map(means, codes), penalty])
     y = np.append(rows[:, -1], np.zeros(len(penalty)))
     return np.linalg.lstsq(a, y, rcond=None)[0].tolist(), means.tolist(), codes
 
@@ -139,6 +144,28 @@ def fit_models(states: DataFrame, group: Sequence[str], alpha: float) -> DataFra
     return states.groupBy(*group).applyInPandas(fit, _schema(states, group, MODEL))
 
 
+def model_errors(fitted: DataFrame, states: DataFrame, group: str) -> DataFrame:
+    """Root mean squared error of models on whole groups of rows, without reading the rows again.
+
+    ``fitted`` pairs each model (``MODEL`` and a ``model`` number) with a group
+    to judge it by; ``states`` holds the states of groups in which every row
+    has a label.  Returns ``group``, ``model``, ``n`` and ``rmse``.
+    """
+
+    def judge(pairs: pd.DataFrame, pdf: pd.DataFrame) -> pd.DataFrame:
+        found = []
+        if len(pairs) and len(pdf):
+            values, sums = np.vstack(pdf["state"]), pdf["is_sum"].to_numpy(bool)
+            rows, n = values[~sums], int(values[sums].sum(0)[_ONE])
+            for m in pairs.itertuples():
+                miss = rows[:, :-1] @ (_feature_map(m.means, m.codes) @ m.weights) - rows[:, -1]
+                found.append((getattr(m, group), m.model, n, float(np.sqrt(miss @ miss / n))))
+        return pd.DataFrame(found, columns=[group, "model", "n", "rmse"])
+
+    schema = _schema(states, [group], "model int, n bigint, rmse double")
+    return fitted.groupBy(group).cogroup(states.groupBy(group)).applyInPandas(judge, schema)
+
+
 def prediction(model) -> Column:
     """The model's value for a row of unprepared features.
 

@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from smogline.operators import forecast, models, prepare, ridge_states
+from smogline.operators import forecast, models, prepare, registry, ridge_states
 from smogline.plans import evaluation, training
 from smogline.plans.observations import observations
 from smogline.sources import tables
@@ -81,6 +81,58 @@ def test_backtest_equals_refits_on_earlier_months(spark, small_dir, rows, tmp_pa
         assert table.naive_mae[lead] == pytest.approx((g.naive_aqi - g.observed_aqi).abs().mean())
 
 
+def test_next_days_forecast_equals_plain_refits(spark, small_dir, rows, tmp_path):
+    got = evaluation.next_days_forecast(spark, small_dir, str(tmp_path), str(tmp_path / "accuracy")).toPandas()
+    read = rows.toPandas().sort_values(["timestamp", "request_id"])
+    read["date"] = pd.to_datetime(read.timestamp, unit="s").dt.date
+    dates = sorted(read.date.unique())
+    first_test = dates[-math.ceil(len(dates) / 5)]
+    means = read.groupby(["station_id", "date"]).aqi.mean()
+    last = read.groupby(["station_id", "date"]).request_id.last()
+    assert len(got) == 3 * sum(d >= first_test for _, d in last.index) and not got.duplicated(["station_id", "date", "lead"]).any()
+
+    for lead, mine in got.groupby("lead"):
+        later = {k: means.get((k[0], k[1] + pd.Timedelta(days=lead))) for k in last.index}
+        assert all(t == d + pd.Timedelta(days=lead) for t, d in zip(mine.target_date, mine.date))
+        for name, want in (("naive_aqi", means), ("observed_aqi", later)):
+            for r in mine.itertuples():
+                value, known = getattr(r, name), want[r.station_id, r.date]
+                assert (pd.isna(value) and pd.isna(known)) or value == pytest.approx(known)
+        known = [(int(last[k]), float(v)) for k, v in later.items()
+                 if v is not None and not math.isnan(v) and k[1] + pd.Timedelta(days=lead) < first_test]
+        labels = spark.createDataFrame(known, "request_id long, label double")
+        train = rows.join(labels, "request_id").withColumn("aqi", F.col("label"))
+        ids = {int(last[r.station_id, r.date]): r.predicted_aqi for r in mine.itertuples()}
+        want = _plain(train, rows.where(F.col("request_id").isin(list(ids))), request_id=1).select("request_id", "value").toPandas()
+        assert [ids[r] for r in want.request_id] == pytest.approx(list(want.value), rel=1e-5, abs=1e-5)
+    assert spark.read.parquet(f"{tmp_path}/next_days_models").count() == 3
+    assert spark.read.parquet(f"{tmp_path}/accuracy").agg(F.sum("n")).first()[0] == len(got.dropna())
+
+
+def test_retraining_keeps_the_better_model(spark, small_dir, rows, tmp_path):
+    got = evaluation.retrain_gate(spark, small_dir, str(tmp_path)).toPandas()
+    labelled = rows.where("aqi IS NOT NULL")
+    sizes = {r.month: r["count"] for r in labelled.groupBy("month").count().collect()}
+    assert [m.month for m in got.month] == sorted(sizes)[1:] and list(got.n) == [sizes[m.month] for m in got.month]
+    assert got.replaced[0] and got.stored_from[0] is None and math.isnan(got.stored_rmse[0])
+
+    def error(learned_before, month):
+        p = _plain(labelled.where(F.col("month") < learned_before), labelled.where(F.col("month") == month), aqi=1).toPandas()
+        return ((p.value - p.aqi) ** 2).mean() ** 0.5
+
+    holder = None
+    for r in got.itertuples():
+        assert (r.stored_from.month if r.stored_from else None) == holder
+        assert r.replaced == (holder is None or r.challenger_rmse < r.stored_rmse)
+        if r.month.month in (2, 3, 7, 12):
+            assert r.challenger_rmse == pytest.approx(error(r.month.month, r.month.month), rel=1e-5)
+            assert holder is None or r.stored_rmse == pytest.approx(error(holder, r.month.month), rel=1e-5)
+        holder = r.month.month if r.replaced else holder
+    stored = registry.load_model(spark, str(tmp_path), training.RIDGE)
+    scored = stored.score(labelled.where("month = 12"), keep=["aqi"]).toPandas()
+    assert ((scored.prediction - scored.aqi) ** 2).mean() ** 0.5 == pytest.approx(error(holder, 12), rel=1e-5)
+
+
 def test_later_readings_leave_earlier_predictions_alone(spark, rows):
     """States of earlier months, and so their models, do not change when later readings do."""
     month = F.col("month").alias("m")
