@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smogline.operators.features import FEATURE_TABLE_COLUMNS, TEXT_FEATURES
+from smogline.operators.ranking import in_ranges, values_at
 from smogline.operators.series import series_positions
 
 KEYS = ["station_id", "request_id"]
@@ -123,18 +124,24 @@ def model_matrix(features: DataFrame, preparation: Preparation | None = None) ->
 
 # ---------------------------------------------------------------- splits
 
-def split_label(seed: int = 42, test_fraction: float = 0.2, keys: Sequence[str] = KEYS) -> Column:
-    """'test' or 'train' from a hash of the seed and the row keys only.
+def with_split(rows: DataFrame, seed: int = 42, test_fraction: float = 0.2) -> DataFrame:
+    """``rows`` with ``split``: exactly ceil(fraction * n) of them are 'test', the others 'train'.
 
-    Stable across runs and partitionings, and unrelated to time or station.
+    The test rows are those with the smallest hashes of the seed and the row
+    keys.  So the split is the same on every run and in any partitioning, and
+    unrelated to time or station.  Rows that repeat a key stay on one side,
+    which can then exceed its size by the repeats.
     """
-    h = F.xxhash64(F.lit(seed), *[F.col(k) for k in keys])
-    u = F.pmod(h, F.lit(1 << 30)).cast("double") / F.lit(float(1 << 30))
-    return F.when(u < F.lit(test_fraction), F.lit("test")).otherwise(F.lit("train"))
+    place = F.xxhash64(F.lit(seed), *[F.col(k) for k in KEYS])
+    counted = in_ranges(rows.select(F.lit("hash").alias("column"), place.alias("value")))
+    last = F.ceil(F.sum("n") * F.lit(str(test_fraction)).cast("decimal(10,9)")).cast("long") - 1
+    found = values_at(counted, counted.groupBy("column").agg(F.array(last).alias("wanted"))).first()
+    is_test = place <= F.lit(found.value) if found else F.lit(False)
+    return rows.withColumn("split", F.when(is_test, F.lit("test")).otherwise(F.lit("train")))
 
 
 def train_test_split(rows: DataFrame, seed: int = 42, test_fraction: float = 0.2) -> DataFrame:
-    return rows.select(*KEYS, split_label(seed, test_fraction).alias("split"))
+    return with_split(rows, seed, test_fraction).select(*KEYS, "split")
 
 
 def chronological_split(rows: DataFrame, test_fraction: float = 0.2) -> DataFrame:

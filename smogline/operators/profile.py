@@ -17,6 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from smogline.operators.ranking import in_ranges, values_at
+
+QUARTILES = (0.25, 0.5, 0.75)
 KEY_COLUMNS = ("station_id", "request_id")
 
 
@@ -55,21 +58,39 @@ def long_form(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def describe_numeric(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """count, mean, sample std, min, exact interpolated quartiles and max per numeric column."""
+    """count, mean, sample std, min, exact interpolated quartiles and max per numeric column.
+
+    Everything comes from each column's distinct values and their counts,
+    which are written once.  No task holds the values of a whole column.
+    """
     cols = list(columns) if columns is not None else numeric_columns(df)
-    v = F.col("value")
-    stats = long_form(df, cols).groupBy("column").agg(
-        F.count(v).alias("count"),
-        F.avg(v).alias("mean"),
-        F.stddev_samp(v).alias("std"),
-        F.min(v).alias("min"),
-        F.percentile(v, [0.25, 0.5, 0.75]).alias("q"),
-        F.max(v).alias("max"),
+    counted = in_ranges(long_form(df, cols).where("value IS NOT NULL"))
+    v, n = F.col("value"), F.col("n")
+    sums = counted.groupBy("column").agg(
+        F.sum(n).alias("count"), (F.sum(v * n) / F.sum(n)).alias("mean"), F.min(v).alias("min"), F.max(v).alias("max")
     )
-    return stats.select(
-        "column", F.col("count").cast("bigint"), "mean",
-        F.when(F.col("count") >= 2, F.col("std")).alias("std"), "min",
-        F.col("q")[0].alias("p25"), F.col("q")[1].alias("p50"), F.col("q")[2].alias("p75"), "max",
+    # One row per column of the table from here on.
+    spread = counted.join(F.broadcast(sums.select("column", "mean")), "column").groupBy("column").agg(
+        F.sum(n * (v - F.col("mean")) * (v - F.col("mean"))).alias("squares")
+    )
+
+    place = {q: (F.col("count") - 1) * F.lit(q) for q in QUARTILES}
+    ends = F.array_distinct(F.array(*[f(p).cast("long") for p in place.values() for f in (F.floor, F.ceil)]))
+    found = values_at(counted, sums.select("column", ends.alias("wanted")))
+    found = found.groupBy("column").agg(F.map_from_entries(F.collect_list(F.struct("rank", "value"))).alias("at"))
+
+    def quartile(q: float):
+        p = place[q]
+        low, high = F.floor(p).cast("long"), F.ceil(p).cast("long")
+        between = (high - p) * F.col("at")[low] + (p - low) * F.col("at")[high]
+        return F.when(low == high, F.col("at")[low]).otherwise(between)
+
+    names = df.sparkSession.createDataFrame([(c,) for c in cols], "column string")
+    whole = names.join(sums, "column", "left").join(spread, "column", "left").join(found, "column", "left")
+    return whole.select(
+        "column", F.coalesce("count", F.lit(0)).cast("bigint").alias("count"), "mean",
+        F.when(F.col("count") >= 2, F.sqrt(F.col("squares") / (F.col("count") - 1))).alias("std"), "min",
+        *[quartile(q).alias(f"p{round(100 * q)}") for q in QUARTILES], "max",
     )
 
 

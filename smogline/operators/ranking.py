@@ -1,10 +1,10 @@
-"""Ranks over a whole table, by many tasks at once."""
+"""Ranks over a whole table and values at given ranks, by many tasks at once."""
 
 from __future__ import annotations
 
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from smogline.session import work_area
@@ -33,3 +33,36 @@ def numbered(df: DataFrame, order: list[Column], name: str = "rank") -> DataFram
         .withColumn(name, F.col("_start") + inside + 1)
         .select(*df.columns, name)
     )
+
+
+def in_ranges(values: DataFrame) -> DataFrame:
+    """Each distinct (column, value) with its number of rows ``n``, written in sorted ranges, one per task."""
+    spark = values.sparkSession
+    path = work_area(spark, "ranges")
+    counted = values.groupBy("column", "value").agg(F.count("*").alias("n"))
+    ranges = counted.repartitionByRange("column", "value").sortWithinPartitions("column", "value")
+    ranges.withColumn("_range", F.spark_partition_id()).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def values_at(spread: DataFrame, ranks: DataFrame) -> DataFrame:
+    """The values that stand at wanted ranks once each column's values are sorted.
+
+    ``spread`` comes from ``in_ranges``.  ``ranks`` holds (column, wanted): a
+    few ranks of each column, from 0, as an array.  Returns (column, rank,
+    value); ranks outside a column give no row.
+
+    The row counts of the ranges tell which of them hold a wanted rank, and
+    only these are read again, so no task needs a whole column.
+    """
+    before = Window.partitionBy("column").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = spread.groupBy("column", "_range").agg(F.sum("n").alias("_size"))
+    sizes = sizes.withColumn("_start", F.coalesce(F.sum("_size").over(before), F.lit(0)))
+    inside = F.filter("wanted", lambda r: (r >= F.col("_start")) & (r < F.col("_start") + F.col("_size")))
+    holding = sizes.join(ranks, "column").withColumn("wanted", inside).where(F.size("wanted") > 0).drop("_size")
+
+    upto = Window.partitionBy("column", "_range").orderBy("value")
+    # At most one row per wanted rank, so the broadcast side stays small.
+    rows = spread.join(F.broadcast(holding), ["column", "_range"]).withColumn("_end", F.col("_start") + F.sum("n").over(upto))
+    here = F.filter("wanted", lambda r: (r >= F.col("_end") - F.col("n")) & (r < F.col("_end")))
+    return rows.select("column", F.explode(here).alias("rank"), "value")

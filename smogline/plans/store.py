@@ -52,8 +52,7 @@ def hourly_ingest(spark: SparkSession, data_dir: str, store_path: str | None = N
     base = work_area(spark, "hourly")
     store_path = store_path or posixpath.join(base, "store")
     checkpoint = checkpoint or posixpath.join(base, "checkpoint")
-    ingest.run_ingest(spark, data_dir, store_path, store_path.rstrip("/") + "-rejected", checkpoint,
-                      max_files_per_trigger=1000)
+    ingest.run_ingest(spark, data_dir, store_path, store_path.rstrip("/") + "-rejected", checkpoint)
     return store.read_store(spark, store_path)
 
 
@@ -72,7 +71,7 @@ def dedup_ingest_stream(spark: SparkSession, data_dir: str, delay_seconds: int =
     base = work_area(spark, "dedup-stream")
     ingest.run_dedup_ingest(spark, data_dir, posixpath.join(base, "out"), posixpath.join(base, "checkpoint"),
                             delay_seconds)
-    return spark.read.parquet(posixpath.join(base, "out")).select(*STORE_COLUMNS, "landed_at")
+    return store.read_store(spark, posixpath.join(base, "out"), [*STORE_COLUMNS, "landed_at"])
 
 
 def store_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,7 +44,7 @@ def training_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _matrix_with_split(spark: SparkSession, data_dir: str) -> DataFrame:
     mm = training_matrix(spark, data_dir)
-    return mm.withColumn("split", prepare.split_label())
+    return prepare.with_split(mm)
 
 
 # ---------------------------------------------------------------- preparation queries
@@ -71,7 +71,7 @@ def model_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prepare.train_test_split(prepare.model_matrix(feature_rows(spark, data_dir)))
+    return prepare.train_test_split(feature_rows(spark, data_dir))
 
 
 def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +79,7 @@ def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recombine_splits(spark: SparkSession, data_dir: str) -> DataFrame:
-    mm = prepare.model_matrix(feature_rows(spark, data_dir)).withColumn("split", prepare.split_label())
+    mm = _matrix_with_split(spark, data_dir)
     train = mm.where(F.col("split") == "train").drop("split")
     test = mm.where(F.col("split") == "test").drop("split")
     return prepare.recombine_splits(train, test)
@@ -189,7 +189,7 @@ def select_models(spark: SparkSession, data_dir: str, registry_path: str) -> Dat
     comparison, and on all rows for the stored refit.
     """
     features = _written(spark, feature_rows(spark, data_dir), "feature_table")
-    features = features.withColumn("split", prepare.split_label()).persist(StorageLevel.MEMORY_AND_DISK)
+    features = prepare.with_split(features).persist(StorageLevel.MEMORY_AND_DISK)
     prep_train = prepare.fit_preparation(features.where(F.col("split") == "train"))
     prepared = prep_train.apply(features, keep=[LABEL, "split"]).persist(StorageLevel.MEMORY_AND_DISK)
     train = prepared.where((F.col("split") == "train") & F.col(LABEL).isNotNull())

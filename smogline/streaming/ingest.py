@@ -6,32 +6,35 @@ Spark's file sink, whose commit log and the query checkpoint make the
 append exactly-once: a stop at any point and a restart from the checkpoint
 neither lose nor repeat rows.  Rejected rows go to a second sink.
 
-The de-duplicating variant keeps, per (station_id, timestamp), the landing
-time of the previous accepted row in state, and drops a row landing within
-the delay of it.  State expires once the watermark on landed_at passes the
-last landing plus the delay.
+The de-duplicating variant also stores every accepted row.  Whether a row is a
+repeat depends on what landed before it, and files can arrive in any order.
+So each micro-batch decides again for the reading dates that it touches, over
+all their stored rows, and replaces only these dates in the result.
 """
 
 from __future__ import annotations
 
 import posixpath
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from smogline.functions import calendar as cal
 from smogline.operators.responses import STORE_COLUMNS, store_rows_as_landed
+from smogline.operators.store import drop_repeats_within
 from smogline.sources.files import landing_stream
 
 
+# Landed files that one micro-batch takes, unless the caller says otherwise.
+FILES_PER_BATCH = 1000
+
+
 def _strict_rows(stream: DataFrame) -> DataFrame:
     return store_rows_as_landed(stream)
 
 
 def run_ingest(spark: SparkSession, data_dir: str, store_path: str, rejects_path: str, checkpoint: str,
-               max_files_per_trigger: int = 1) -> None:
+               max_files_per_trigger: int = FILES_PER_BATCH) -> None:
     """Process every landed file not yet processed, then stop (restartable)."""
     rows = _strict_rows(landing_stream(spark, data_dir, "fetch_log", max_files_per_trigger))
     accepted = rows.where(F.col("reason").isNull()).select(*STORE_COLUMNS).withColumn(
@@ -54,54 +57,37 @@ def run_ingest(spark: SparkSession, data_dir: str, store_path: str, rejects_path
 
 # ---------------------------------------------------------------- de-duplicating ingest
 
-_DEDUP_OUT = (
-    "station_id bigint, request_id bigint, timestamp bigint, aqi int, co double, no2 double, o3 double, "
-    "pm2_5 double, pm10 double, temperature double, humidity double, wind_speed double, "
-    "precipitation double, landed_at timestamp"
-)
-
-
-def _drop_repeats(delay_seconds: int):
-    delay = pd.Timedelta(seconds=delay_seconds)
-
-    def fn(key, batches, state):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        last = pd.Timestamp(state.get[0], unit="us", tz="UTC") if state.exists else None
-        kept = []
-        frames = [b for b in batches]
-        rows = pd.concat(frames, ignore_index=True).sort_values(["landed_at", "request_id"], kind="mergesort")
-        for _, r in rows.iterrows():
-            t = pd.Timestamp(r["landed_at"])
-            t = t.tz_localize("UTC") if t.tzinfo is None else t
-            if last is None or t - last > delay:
-                kept.append(r)
-            last = t
-        state.update((int(last.value // 1000),))
-        state.setTimeoutTimestamp(int(last.value // 1_000_000) + delay_seconds * 1000)
-        if kept:
-            yield pd.DataFrame(kept)[[f.split()[0] for f in _DEDUP_OUT.split(", ")]]
-
-    return fn
-
-
 def run_dedup_ingest(spark: SparkSession, data_dir: str, out_path: str, checkpoint: str,
-                     delay_seconds: int = 24 * 3600, max_files_per_trigger: int = 1) -> None:
-    """Strict hourly rows, dropping repeats of a station's reading time landing within the delay."""
+                     delay_seconds: int = 24 * 3600, max_files_per_trigger: int = FILES_PER_BATCH) -> None:
+    """Strict hourly rows, dropping repeats of a station's reading time landing within the delay.
+
+    After every micro-batch the result equals the batch statement over all
+    rows landed so far, whatever the order of their files.  A batch that is
+    run again after a stop replaces what it wrote before.
+    """
+    landed_path = posixpath.join(checkpoint, "landed")
     rows = _strict_rows(landing_stream(spark, data_dir, "fetch_log", max_files_per_trigger))
     accepted = rows.where(F.col("reason").isNull()).select(*STORE_COLUMNS, "landed_at")
-    deduped = (
-        accepted.withWatermark("landed_at", f"{delay_seconds} seconds")
-        .groupBy("station_id", "timestamp")
-        .applyInPandasWithState(
-            _drop_repeats(delay_seconds), _DEDUP_OUT, "last_landed_us bigint", "append",
-            GroupStateTimeout.EventTimeTimeout,
+
+    def take(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        dated = batch.withColumn("date", cal.utc_date("timestamp"))
+        this_batch = posixpath.join(landed_path, f"batch={batch_id}")
+        dated.hint("rebalance", "date").write.mode("overwrite").partitionBy("date").parquet(this_batch)
+        schema = dated.schema.add("batch", "long")
+        landed = session.read.schema(schema).option("basePath", landed_path).parquet(landed_path)
+        # At most one row per calendar date, so the broadcast side stays small; other dates are not read.
+        touched = landed.where(F.col("batch") == batch_id).select("date").distinct()
+        known = landed.where(F.col("batch") <= batch_id).join(F.broadcast(touched), "date", "left_semi")
+        kept = drop_repeats_within(known, delay_seconds).select(*STORE_COLUMNS, "landed_at", "date")
+        (
+            kept.hint("rebalance", "date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy("date").parquet(out_path)
         )
-    )
-    q = (
-        deduped.writeStream.format("parquet").outputMode("append")
+
+    query = (
+        accepted.writeStream.foreachBatch(take)
         .option("checkpointLocation", posixpath.join(checkpoint, "dedup"))
-        .trigger(availableNow=True).start(out_path)
+        .trigger(availableNow=True).start()
     )
-    q.awaitTermination()
+    query.awaitTermination()

@@ -21,14 +21,17 @@ def test_label_codes_and_unseen(spark):
     assert other.select(prep.code("season").alias("c")).first()["c"] == 5
 
 
-def test_split_is_stable_and_near_fifth(spark, small_dir):
+def test_split_is_stable_and_exactly_a_fifth(spark, small_dir):
     rows = features.feature_rows(spark, small_dir).select(*prepare.KEYS).cache()
     a = {(r[0], r[1]): r[2] for r in prepare.train_test_split(rows).collect()}
     b = {(r[0], r[1]): r[2] for r in prepare.train_test_split(rows.repartition(3)).collect()}
     assert a == b
     n = len(a)
     n_test = sum(1 for v in a.values() if v == "test")
-    assert abs(n_test - 0.2 * n) <= 3 * (0.16 * n) ** 0.5 + 1
+    assert n_test == -(-n // 5)
+    for size in (0, 1, 5, 6):
+        few = prepare.with_split(rows.limit(size)).where("split = 'test'").count()
+        assert few == -(-size // 5)
 
 
 def test_chronological_split_takes_latest_fifth(spark):

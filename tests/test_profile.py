@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+import pandas as pd
 import pytest
 from conftest import assert_same_bag
 
@@ -21,6 +22,24 @@ def test_matches_duckdb_statement(spark, small_dir, name):
     assert_same_bag(getattr(P, name)(spark, small_dir), getattr(S, name.upper() + "_SQL"), small_dir)
 
 
+def test_quartiles_over_many_ranges(spark):
+    """Repeated values, columns of one value and empty columns, with each column spread over several tasks."""
+    # Made-up columns.
+    table = pd.DataFrame({
+        "skewed": [7.0] * 300 + [float(i * i % 101) for i in range(700)], "even": [float(i) for i in range(1000)],
+        "single": [3.5] + [None] * 999, "pair": [1.0, 2.0] + [None] * 998, "none": [None] * 1000,
+    })
+    df = spark.createDataFrame(table.astype(object).where(table.notna(), None), ", ".join(f"{c} double" for c in table))
+    got = {r["column"]: r for r in profile.describe_numeric(df.repartition(7)).collect()}
+    want = table.astype("float64").describe()
+    assert set(got) == set(table)
+    for c, r in got.items():
+        assert r["count"] == want[c]["count"]
+        for name, known in (("mean", "mean"), ("std", "std"), ("min", "min"), ("p25", "25%"), ("p50", "50%"), ("p75", "75%"), ("max", "max")):
+            value = want[c][known]
+            assert (r[name] is None and math.isnan(value)) or r[name] == pytest.approx(value)
+
+
 def test_approx_quartiles_within_rank_error(spark, small_dir):
     rows = features.feature_rows(spark, small_dir).cache()
     approx = {r["column"]: r for r in profile.approx_quartiles(rows).collect()}

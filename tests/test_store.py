@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import posixpath
 
+import pytest
 from pyspark.sql import functions as F
 
 from smogline.operators import responses, store
@@ -40,6 +41,49 @@ def test_dedup_stream_equals_batch_statement(spark, small_dir):
     assert got == want
 
 
+@pytest.fixture
+def landing(spark, small_dir, tmp_path):
+    """A function that lands one part of the fetch log, by landing time, as a file of its own."""
+    log = tables.fetch_log(spark, small_dir)
+    days = [r.day for r in log.select(F.to_date("landed_at").alias("day")).distinct().orderBy("day").collect()]
+    cuts = [days[0], days[len(days) // 3], days[2 * len(days) // 3], None]
+    folder = tmp_path / "fetch_log.parquet"
+
+    def land(part: int) -> None:
+        day = F.to_date("landed_at")
+        upper = F.lit(True) if cuts[part + 1] is None else day < F.lit(cuts[part + 1])
+        log.where((day >= F.lit(cuts[part])) & upper).coalesce(1).write.mode("append").parquet(str(folder))
+
+    return land
+
+
+def test_dedup_stream_takes_files_in_any_order(spark, small_dir, landing, tmp_path):
+    base = work_area(spark, "test-any-order")
+    out, progress = posixpath.join(base, "out"), posixpath.join(base, "progress")
+    for part in (2, 0, 1):
+        landing(part)
+        ingest.run_dedup_ingest(spark, str(tmp_path), out, progress, 30 * 24 * 3600, max_files_per_trigger=1)
+    rows = responses.store_rows_as_landed(tables.fetch_log(spark, small_dir)).where(F.col("reason").isNull())
+    columns = [*responses.STORE_COLUMNS, "landed_at"]
+    want = _bag(store.drop_repeats_within(rows, 30 * 24 * 3600).select(*columns))
+    assert _bag(store.read_store(spark, out, columns)) == want
+    ingest.run_dedup_ingest(spark, str(tmp_path), out, progress, 30 * 24 * 3600)
+    assert _bag(store.read_store(spark, out, columns)) == want
+
+
+def test_ingest_goes_on_where_it_stopped(spark, small_dir, landing, tmp_path):
+    base = work_area(spark, "test-stops")
+    store_path, rejects, progress = (posixpath.join(base, x) for x in ("store", "rejects", "progress"))
+    sizes = []
+    for part in (0, 1, 2):
+        landing(part)
+        ingest.run_ingest(spark, str(tmp_path), store_path, rejects, progress)
+        sizes.append(store.read_store(spark, store_path).count())
+    assert 0 < sizes[0] < sizes[1] < sizes[2]
+    batch = responses.store_rows_as_landed(tables.fetch_log(spark, small_dir))
+    assert _bag(store.read_store(spark, store_path)) == _bag(batch.where("reason IS NULL").select(*responses.STORE_COLUMNS))
+
+
 def test_drop_repeats_measures_from_previous_row(spark):
     import datetime as dt
 

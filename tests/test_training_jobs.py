@@ -35,7 +35,7 @@ def test_leaderboard_ranks_every_candidate(spark, small_dir, board):
 
 def test_forest_predicts_the_test_side(spark, small_dir, rows):
     scored = training.random_forest(spark, small_dir)
-    labelled = rows.where("aqi IS NOT NULL").withColumn("split", prepare.split_label())
+    labelled = prepare.with_split(rows).where("aqi IS NOT NULL")
     assert set(_by_key(scored)) == set(_by_key(labelled.where("split = 'test'"), "aqi"))
     assert prepare.regression_metrics(scored).first().r2 >= 0.8
 
