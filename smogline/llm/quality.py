@@ -6,7 +6,9 @@ may abstain; people's labels, where there are any, are one labeller among the
 others.  Expectation-maximisation over the counts of all vote patterns
 estimates how accurate each labeller is.  The posterior labels of a bounded
 sample then train one hashed linear scorer per fault, which reads every word
-of every text and needs no votes.
+of every text.  The scorers alone then judge all documents, without votes.
+
+Repeated rows get the same verdict, and an empty table has none.
 """
 
 from __future__ import annotations
@@ -25,13 +27,14 @@ FAULTS = ("junk", "abuse")
 BUCKETS = 1 << 18
 # The scorers learn from at most this many rows that people labelled.
 TRAIN_ROWS = 8_000
-# A feature of fewer sample texts gets no weight; features are means over
-# a text's words, times these factors for the two word beginnings and the word's shape.
+# A feature of fewer sample texts gets no weight.  A feature's value is its number of words in the text by the square
+# root of the text's length, so that a few insults still count in a long text, times these factors for the two word
+# beginnings and the word's shape.
 MIN_TEXTS = 5
-SCALE = np.array([50.0, 50.0, 5.0])
+SCALE = np.array([4.0, 4.0, 0.4])
 RATE, PENALTY, MOMENTUM = 0.2, 1e-4, 0.9
-# Classes weigh the same in training, so a fault needs more than an even chance to reject a text.
-CUT = 0.6
+# A text is rejected from an even chance of a fault.
+CUT = 0.5
 # Common English insults, for the lexicon labeller.
 INSULTS = "idiot stupid moron loser scum trash pathetic worthless disgusting clown".split()
 # Each labeller votes 1 (fault), 0 (no fault) or -1 (abstains); they are listed per fault.
@@ -136,29 +139,30 @@ def fit_votes(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100) -> tu
 
 def score_texts(features: np.ndarray, firsts: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Probability of the fault for each text of a batch."""
-    total = _per_text(weights[features] @ SCALE, firsts) / np.maximum(np.diff(firsts), 1)
+    total = _per_text(weights[features] @ SCALE, firsts) / np.sqrt(np.maximum(np.diff(firsts), 1))
     return 1 / (1 + np.exp(-np.clip(total + weights[-1], -30, 30)))
 
 
-def fit_scorer(features: list[np.ndarray], target: np.ndarray, rounds: int = 80) -> np.ndarray:
-    """Weights of a logistic scorer on mean word features, the bias last; ``target`` holds probabilities."""
-    parts = []
-    for at in range(0, len(features), 250):
-        some = features[at : at + 250]
-        length = np.array([len(f) for f in some])
-        owner = np.repeat(np.arange(len(some)), length)
-        for kind, scale in enumerate(SCALE):
-            key, count = np.unique(owner * BUCKETS + np.concatenate([f[:, kind] for f in some]), return_counts=True)
-            value = scale * count / np.maximum(length, 1)[key // BUCKETS]
-            parts.append(((key // BUCKETS + at).astype(np.int32), (key % BUCKETS).astype(np.int32), value.astype(np.float32)))
-    rows, columns, value = (np.concatenate(x) for x in zip(*parts))
-    del parts
+def feature_values(features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct features of one text, by kind, and their values."""
+    found, value = [], []
+    for kind, scale in enumerate(SCALE):
+        key, count = np.unique(features[:, kind], return_counts=True)
+        found.append(key)
+        value.append(scale * count / np.sqrt(max(1, len(features))))
+    return np.concatenate(found).astype(np.int32), np.concatenate(value).astype(np.float32)
+
+
+def fit_scorer(texts: list[tuple[np.ndarray, np.ndarray]], target: np.ndarray, rounds: int = 80) -> np.ndarray:
+    """Weights of a logistic scorer on texts' ``feature_values``, the bias last; ``target`` holds probabilities."""
+    rows = np.repeat(np.arange(len(texts), dtype=np.int32), [len(found) for found, _ in texts])
+    columns, value = (np.concatenate(x) for x in zip(*texts))
     common = (np.bincount(columns, minlength=BUCKETS) >= MIN_TEXTS)[columns]
     rows, columns, value = rows[common], columns[common], value[common]
     w, b, move, move_b = np.zeros(BUCKETS), -1.0, np.zeros(BUCKETS), 0.0
     weight = np.where(target > 0.5, 0.5 / max(1, (target > 0.5).sum()), 0.5 / max(1, (target <= 0.5).sum()))
     for _ in range(rounds):
-        score = np.bincount(rows, value * w[columns], len(features)) + b
+        score = np.bincount(rows, value * w[columns], len(texts)) + b
         gap = (1 / (1 + np.exp(-np.clip(score, -30, 30))) - target) * weight
         move = MOMENTUM * move - RATE * (np.bincount(columns, value * gap[rows], BUCKETS) + PENALTY * w)
         move_b = MOMENTUM * move_b - RATE * gap.sum()
@@ -166,7 +170,6 @@ def fit_scorer(features: list[np.ndarray], target: np.ndarray, rounds: int = 80)
     return np.append(w, b)
 
 
-
 def _vote_batches(batches):
     """Rows (doc_id, votes): the votes of all labellers but people, in the order of ``HEURISTICS``."""
     for batch in batches:
@@ -202,17 +205,18 @@ def train(docs: DataFrame, labels: DataFrame, train_rows: int = TRAIN_ROWS) -> d
     chosen = people.orderBy(F.xxhash64("doc_id"), "doc_id").limit(train_rows)
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     if not chosen.take(1):
-        sample = docs.select("doc_id", "text", F.lit(-1).alias("junk"), F.lit(-1).alias("abuse")).limit(train_rows)
-    rows = sample.mapInArrow(_sample_batches, "doc_id long, junk int, abuse int, votes array<tinyint>, features binary").toPandas()
-    rows = rows.sort_values(["doc_id", "features"], kind="stable")
-    features = [np.frombuffer(f, np.int32).reshape(-1, len(SCALE)) for f in rows["features"]]
+        sample = docs.select("doc_id", "text", F.lit(-1).alias("junk"), F.lit(-1).alias("abuse"))
+        sample = sample.orderBy(F.xxhash64("doc_id", "text"), "doc_id").limit(train_rows)
+    rows = sample.mapInArrow(_sample_batches, "doc_id long, junk int, abuse int, votes array<tinyint>, found binary, value binary").toPandas()
+    rows = rows.sort_values(["doc_id", "found", "value"], kind="stable")
+    texts = [(np.frombuffer(f, np.int32), np.frombuffer(v, np.float32)) for f, v in zip(rows["found"], rows["value"])]
     for fault in FAULTS:
         votes = [_votes_for(fault, v, -1 if p is None or p != p else int(p)) for v, p in zip(rows["votes"], rows[fault])]
         votes = np.array(votes, dtype=np.int8).reshape(len(rows), len(LABELLERS[fault]))
         voted_on = np.flatnonzero((votes >= 0).any(1))
         target = posterior(votes[voted_on], model["accuracy"][fault])
         if len(voted_on) and 0 < (target > 0.5).sum() < len(target):
-            model["weights"][fault] = fit_scorer([features[i] for i in voted_on], target)
+            model["weights"][fault] = fit_scorer([texts[i] for i in voted_on], target)
         else:
             model["weights"][fault] = np.append(np.zeros(BUCKETS), -30.0)
     return model
@@ -238,29 +242,25 @@ def _sample_batches(batches):
             part = batch.slice(at, 500)
             words = Batch(part.column("text"))
             votes, features = words.votes(), words.features()
-            cuts = zip(words.firsts[:-1].tolist(), words.firsts[1:].tolist())
+            values = [feature_values(features[a:b]) for a, b in zip(words.firsts[:-1].tolist(), words.firsts[1:].tolist())]
             yield pa.RecordBatch.from_arrays(
                 [
                     part.column("doc_id"), part.column("junk"), part.column("abuse"),
                     pa.array(list(np.stack([votes[n] for n in HEURISTICS], axis=1).astype(np.int8)), pa.list_(pa.int8())),
-                    pa.array([features[a:b].tobytes() for a, b in cuts], pa.binary()),
+                    *[pa.array([v[k].tobytes() for v in values], pa.binary()) for k in (0, 1)],
                 ],
-                ["doc_id", "junk", "abuse", "votes", "features"],
+                ["doc_id", "junk", "abuse", "votes", "found", "value"],
             )
 
 
 def _scores(texts: pa.Array, model: dict) -> tuple[np.ndarray, np.ndarray]:
-    """Per text the probabilities of both faults: the scorer's, or the labellers' if those are surer of a fault."""
+    """Per text the scorers' probabilities of both faults."""
     words = Batch(texts)
-    votes, features = words.votes(), words.features()
-    out = []
-    for fault in FAULTS:
-        names = [n for n in LABELLERS[fault] if n != "people"]
-        accuracy = np.array([a for n, a in zip(LABELLERS[fault], model["accuracy"][fault]) if n != "people"])
-        cast = np.stack([votes[n] for n in names], axis=1)
-        sure = np.where((cast == 1).any(1), posterior(cast, accuracy), 0.0)
-        out.append(np.where(words.n_words == 0, 0.0, np.maximum(sure, score_texts(features, words.firsts, model["weights"][fault]))))
-    return out[0], out[1]
+    features = words.features()
+    junk, abuse = (
+        np.where(words.n_words == 0, 0.0, score_texts(features, words.firsts, model["weights"][fault])) for fault in FAULTS
+    )
+    return junk, abuse
 
 
 def score(docs: DataFrame, model: dict) -> DataFrame:
