@@ -15,24 +15,26 @@ def sensor_health(observations: DataFrame) -> DataFrame:
     """Per station, month and pollutant: readings, missing and negative ones, and the longest run of one value.
 
     A run is broken by another value, a null or the end of the month, so a
-    task orders one month of one sensor at most.
+    task orders one month of one station at most.  Readings are ordered once
+    for all pollutants, and become a row per pollutant only afterwards.  Each
+    knows where its run began, so runs need no groups of their own.
     """
-    month = F.trunc(cal.utc_date("timestamp"), "month").alias("month")
     keys = ["station_id", "month", "pollutant"]
-    long = observations.select("station_id", "request_id", "timestamp", month, *jf.POLLUTANTS).unpivot(
-        ["station_id", "request_id", "timestamp", "month"], list(jf.POLLUTANTS), "pollutant", "value"
-    )
-    order = Window.partitionBy(*keys).orderBy("timestamp", "request_id")
-    begins = F.col("value").isNotNull() & ~F.col("value").eqNullSafe(F.lag("value").over(order))
-    runs = long.withColumn("begins", begins.cast("int")).withColumn("run", F.sum("begins").over(order))
-    parts = runs.groupBy(*keys, "run").agg(
-        F.count("*").alias("readings"), F.count("value").alias("length"), F.count_if(F.col("value") < 0).alias("negative"),
-        F.min(F.when(F.col("value").isNotNull(), F.col("timestamp"))).alias("start"),
-    )
-    longest = F.max_by("start", F.struct("length", -F.col("run")))
-    return parts.groupBy(*keys).agg(
-        F.sum("readings").alias("readings"), (F.sum("readings") - F.sum("length")).alias("missing"),
-        F.sum("negative").alias("negative"), F.max("length").alias("longest_run"), longest.alias("run_start"),
+    month = F.trunc(cal.utc_date("timestamp"), "month").alias("month")
+    readings = observations.select("station_id", "request_id", "timestamp", month, *jf.POLLUTANTS)
+    order = Window.partitionBy("station_id", "month").orderBy("timestamp", "request_id")
+    readings = readings.withColumn("place", F.row_number().over(order).cast("long"))
+    begins = {p: F.col(p).isNotNull() & ~F.col(p).eqNullSafe(F.lag(p).over(order)) for p in jf.POLLUTANTS}
+    here = F.struct("place", "timestamp")
+    marked = readings.select("*", *[F.when(begun, here).alias(f"{p}_begins") for p, begun in begins.items()])
+    marked = marked.select("*", *[F.last(f"{p}_begins", ignorenulls=True).over(order).alias(f"{p}_run") for p in begins])
+    each = [F.struct(F.lit(p).alias("pollutant"), F.col(p).alias("value"), F.col(f"{p}_run").alias("run")) for p in begins]
+    rows = marked.select("station_id", "month", "place", F.inline(F.array(*each)))
+    length = F.when(F.col("value").isNotNull(), F.col("place") - F.col("run.place") + 1)
+    return rows.groupBy(*keys).agg(
+        F.count("*").alias("readings"), (F.count("*") - F.count("value")).alias("missing"),
+        F.count_if(F.col("value") < 0).alias("negative"), F.coalesce(F.max(length), F.lit(0)).alias("longest_run"),
+        F.max_by("run.timestamp", F.struct(length, -F.col("run.place"))).alias("run_start"),
     )
 
 

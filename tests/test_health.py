@@ -10,6 +10,7 @@ from datetime import datetime, timezone
 import pytest
 
 from smogline.functions.json_fields import POLLUTANTS
+from smogline.operators import health
 from smogline.plans import coverage
 from smogline.plans.observations import observations
 from smogline.sources import tables
@@ -65,3 +66,9 @@ def test_location_audit_equals_plain_version(spark, small_dir):
             continue
         a, b = [[math.cos(math.radians(y)) * math.cos(math.radians(x)), math.cos(math.radians(y)) * math.sin(math.radians(x)), math.sin(math.radians(y))] for y, x in (at, (r.lat, r.lon))]
         assert r.distance_km == pytest.approx(2 * 6371 * math.asin(min(1, math.dist(a, b) / 2)), abs=1e-6)
+
+
+def test_readings_are_ordered_before_they_become_rows_per_pollutant(spark):
+    readings = spark.range(3).selectExpr("1L AS station_id", "id AS request_id", "id AS timestamp", *[f"1D AS {p}" for p in POLLUTANTS])
+    plan = health.sensor_health(readings)._jdf.queryExecution().optimizedPlan().toString()
+    assert -1 < plan.find("Generate") < plan.find("Window") and "Expand" not in plan
