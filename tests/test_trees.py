@@ -47,3 +47,31 @@ def test_forest_depends_on_its_rows_only(noisy, monkeypatch, tmp_path, spark):
 def test_forest_of_one_label_predicts_it(noisy):
     same = noisy.selectExpr("* except (aqi)", "4 as aqi")
     assert set(_predicted(models.fit_candidate(FOREST, same)[1], same).values()) == {4.0}
+
+
+def test_larger_sibling_gets_the_rest_of_its_parents_sums(spark):
+    rng = np.random.default_rng(5)
+    x, w, y = rng.integers(0, trees.BINS, (3, 500)).astype("uint8"), rng.integers(1, 4, 500) * 1.0, rng.integers(1, 6, 500) * 1.0
+    small = x[0] < 40
+    sums = {name: trees._sums(x, at, w[at], (w * y)[at]) for name, at in
+            {"parent": np.arange(500), "small": np.flatnonzero(small), "large": np.flatnonzero(~small)}.items()}
+    held = spark.sparkContext.parallelize([("parent", (sums["parent"], None))])
+
+    def reached(block, nodes):
+        for name, at in (("small", np.flatnonzero(small)), ("large", np.flatnonzero(~small))):
+            yield name, at, w[at], y[at]
+
+    blocks = spark.sparkContext.parallelize([(x, y, None)], 1)
+    found = trees._summed(blocks, reached, {"small": "parent", "large": "parent"}, {"large"}, held, lambda _: slice(None))
+    for name, (own, split) in dict(found.collect()).items():
+        assert (own == sums[name]).all() and split == trees.best_split(sums[name])
+
+
+@pytest.mark.parametrize("rows", [2, 5, 40])
+def test_few_rows_get_the_same_split_as_many(rows):
+    rng = np.random.default_rng(rows)
+    for _ in range(50):
+        x, w, y = rng.integers(0, 6, (4, 60)).astype("uint8"), rng.integers(1, 4, rows) * 1.0, rng.integers(1, 4, rows) * 1.0
+        at = np.sort(rng.choice(60, rows, replace=False))
+        want = trees.best_split(trees._sums(x, at, w, w * y), np.array([0, 2, 3]))
+        assert trees._best_split_of_few(x, at, w, w * y, np.array([0, 2, 3])) == want
