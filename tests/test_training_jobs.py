@@ -90,3 +90,21 @@ def test_forecast_features_use_training_means_and_codes(spark, small_dir, rows):
 def test_profile_report_joins_its_parts(spark, small_dir):
     report = profiling.eda_profile(spark, small_dir)
     assert report.count() > 0 and len(set(report.columns)) == len(report.columns)
+
+
+@pytest.mark.parametrize("job", [
+    training.load_model,
+])
+def test_first_job_builds_the_features_once(spark, small_dir, tmp_path, monkeypatch, job):
+    """A job that has to select a model first goes on with the rows that the selection read."""
+    built, build = [], training.feature_rows
+
+    def selected(spark, data_dir, path, features):
+        training.store_refit(spark, data_dir, path, training.RIDGE, features)
+        training.registry.record_winner(spark, path, training.RIDGE)
+
+    monkeypatch.setattr(training, "session_registry", lambda *_: str(tmp_path))
+    monkeypatch.setattr(training, "select_models", selected)
+    monkeypatch.setattr(training, "feature_rows", lambda *a: built.append(a) or build(*a))
+    monkeypatch.setattr(forecasting, "observations", lambda *a: pytest.fail("the log was read again"))
+    assert job(spark, small_dir).count() > 0 and len(built) == 1
