@@ -93,7 +93,7 @@ def test_profile_report_joins_its_parts(spark, small_dir):
 
 
 @pytest.mark.parametrize("job", [
-    training.load_model, forecasting.aqi_forecast, training.retrain_model, training.refit_best,
+    training.refit_best, training.save_model, training.load_model, training.retrain_model, forecasting.aqi_forecast,
 ])
 def test_first_job_builds_the_features_once(spark, small_dir, tmp_path, monkeypatch, job):
     """A job that has to select a model first goes on with the rows that the selection read."""
