@@ -67,6 +67,37 @@ def test_larger_sibling_gets_the_rest_of_its_parents_sums(spark):
         assert (own == sums[name]).all() and split == trees.best_split(sums[name])
 
 
+def test_only_rows_of_smaller_siblings_are_looked_up(spark):
+    x, one = np.zeros((2, 4), "uint8"), np.ones(4)
+    held = spark.sparkContext.parallelize([("parent", (trees._sums(x, np.arange(4), one, one), None))])
+
+    def reached(block, nodes):
+        assert set(nodes) == {"small"}
+        yield "small", np.arange(1), one[:1], one[:1]
+
+    blocks = spark.sparkContext.parallelize([(x, one, None)], 1)
+    found = trees._summed(blocks, reached, {"small": "parent", "large": "parent"}, {"large"}, held, lambda _: slice(None))
+    assert {node: sums[0, 0].sum() for node, (sums, _) in found.collect()} == {"small": 1, "large": 3}
+
+
+def test_a_node_has_the_same_rows_by_its_path_as_by_the_whole_tree():
+    x = np.random.default_rng(7).integers(0, trees.BINS, (3, 1000)).astype("uint8")
+    tree = trees.Tree()
+    first = tree.split(0, 1, 60, (0, 0))
+    tree.split(tree.split(first + 1, 2, 100, (0, 0)), 0, 5, (0, 0))
+    ends = dict(tree.ends(x, np.arange(1000)))
+    assert len(ends) == 4 and all((tree.rows_at(x, node, tree.parents()) == at).all() for node, at in ends.items())
+
+
+@pytest.mark.parametrize("label", [1.0, 0.25, -1.0])
+def test_sums_of_paired_features_equal_those_of_single_ones(label):
+    rng = np.random.default_rng(8)
+    n = 2 * trees.ROWS_TO_PAIR
+    x, w, y = rng.integers(0, trees.BINS, (3, n)).astype("uint8"), rng.integers(1, 4, n) * 1.0, rng.integers(1, 6, n) * label
+    want = [[np.bincount(f, v, trees.BINS) for f in x] for v in (w, w * y)]
+    assert (trees._sums(x, np.arange(n), w, w * y, trees.in_pairs(x)) == want).all()
+
+
 @pytest.mark.parametrize("rows", [2, 5, 40])
 def test_few_rows_get_the_same_split_as_many(rows):
     rng = np.random.default_rng(rows)
