@@ -205,10 +205,13 @@ def _pair_moments(columns: list[str]):
             s += xs.T @ mf                  # sum of a over rows where b is present
             ss += (xs * xs).T @ mf          # sum of a^2 over rows where b is present
             sab += xs.T @ xs
-            big, small = np.where(m, x, np.inf), np.where(m, x, -np.inf)
-            for j in np.flatnonzero(m.any(axis=0)):
-                mins[:, j] = np.minimum(mins[:, j], big[m[:, j]].min(axis=0))
-                maxs[:, j] = np.maximum(maxs[:, j], small[m[:, j]].max(axis=0))
+            # Extremes only tell whether a varies where b is present, so they are not sought again once it does.
+            level = mins >= maxs
+            for j in np.flatnonzero(m.any(axis=0) & level.any(axis=0)):
+                a = np.flatnonzero(level[:, j])
+                values = x[np.ix_(m[:, j], a)]
+                mins[a, j] = np.fmin(mins[a, j], np.fmin.reduce(values, axis=0))
+                maxs[a, j] = np.fmax(maxs[a, j], np.fmax.reduce(values, axis=0))
         if not n.any():
             return
         with np.errstate(invalid="ignore", divide="ignore"):

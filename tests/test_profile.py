@@ -68,6 +68,19 @@ def test_constant_and_sparse_columns_give_null_correlation(spark):
     assert out[("a", "s")] is None
 
 
+def test_extremes_are_sought_until_a_column_varies():
+    nan = math.nan
+    parts = [
+        pd.DataFrame({"a": [1.0, 2.0, nan], "b": [7.0, 7.0, 7.0], "c": [nan, 4.0, 5.0]}),
+        pd.DataFrame({"a": [0.0, 9.0, 3.0], "b": [7.0, nan, 8.0], "c": [6.0, nan, nan]}),
+    ]
+    found = pd.concat(profile._pair_moments(["a", "b", "c"])(iter(parts))).set_index(["a", "b"])
+    extremes = {pair: (row.mina, row.maxa) for pair, row in found.iterrows()}
+    # b varies only in the second part; a varies beside b in the first, which is enough to know.
+    assert extremes[1, 0] == extremes[1, 1] == (7.0, 8.0) and extremes[1, 2] == (7.0, 7.0)
+    assert extremes[0, 1] == (1.0, 2.0) and extremes[0, 2] == (0.0, 2.0)
+
+
 def test_histogram_single_value_widens(spark):
     df = spark.createDataFrame([(3,), (3,), (None,)], "aqi int")
     rows = sorted(profile.histogram(df, "aqi", 20).collect(), key=lambda r: r["bin"])
